@@ -27,7 +27,9 @@ from tripforge.operators import (
 )
 from tripforge.operators.typing import cast_columns
 from tripforge.schema import to_snake
+from tripforge.sinks import repartition_n as repartition_rows
 from tripforge.sources.tables import read_raw_lines, read_table, read_typed_trips
+from tripforge.sources.workbook import scan_workbooks
 
 
 def _trips(spark: SparkSession, tables_dir: str, keep_key: bool = False) -> DataFrame:
@@ -66,6 +68,11 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     return to_snake(profile.preview_rows(_trips(spark, tables_dir), n))
 
 
+def repartition_n(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+    """The typed trips spread round robin over exactly n partitions (n files when written)."""
+    return to_snake(repartition_rows(_trips(spark, tables_dir), n))
+
+
 def ad_hoc_year_sql(spark: SparkSession, tables_dir: str, year: int = 2015, limit: int = 10) -> DataFrame:
     """Register the typed trips as `usage_stats` and query one year of returns in SQL."""
     _trips(spark, tables_dir).createOrReplaceTempView("usage_stats")
@@ -321,3 +328,12 @@ def listing_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     saved = manifest.parse_listing(read_table(spark, tables_dir, "listing_lines"))
     return manifest.listing_snapshot_diff(saved, _objects(spark, tables_dir))
+
+
+# Workbooks ---------------------------------------------------------------------
+
+
+def excel_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the first sheet of every stored workbook, decoded on executors."""
+    session.prepare(spark)
+    return scan_workbooks(read_table(spark, tables_dir, "workbook_files"), typed=True)

@@ -118,6 +118,27 @@ def schema_difference(actual: StructType, expected: StructType = TRIP_SCHEMA) ->
     return None
 
 
+def named_type_difference(actual: list[tuple[str, str]], expected: StructType = TRIP_SCHEMA) -> str | None:
+    """Like `schema_difference`, for (name, Spark SQL type name) pairs of nullable columns.
+
+    Needs no JVM, so it also runs inside Python tasks on executors.
+    """
+    for i in range(max(len(actual), len(expected.fields))):
+        have = actual[i] if i < len(actual) else None
+        want = expected.fields[i] if i < len(expected.fields) else None
+        if have is None:
+            return f"position {i}: missing, expected {_field_text(want)}"
+        if want is None:
+            return f"position {i}: unexpected extra field `{have[0]}` {have[1]}"
+        if have[0] != want.name:
+            return f"position {i}: name `{have[0]}`, expected `{want.name}`"
+        if have[1] != want.dataType.simpleString():
+            return f"position {i} `{have[0]}`: type {have[1]}, expected {want.dataType.simpleString()}"
+        if not want.nullable:
+            return f"position {i} `{have[0]}`: nullable True, expected False"
+    return None
+
+
 def assert_schema(df: DataFrame, expected: StructType = TRIP_SCHEMA) -> DataFrame:
     """Return `df` unchanged if its schema equals `expected`, else raise.
 
