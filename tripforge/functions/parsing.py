@@ -21,7 +21,8 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Day-first date and time: one or two digits for day, month and hour, four for
 # the year, two for minutes and seconds, seconds optional.
-_DAY_FIRST_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
+_MINUTES_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+_SECONDS_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
 _FIXED_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 _MINUTE_PREFIX = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2})"
 
@@ -30,16 +31,33 @@ def _col(c: Column | str) -> Column:
     return F.col(f"`{c}`") if isinstance(c, str) else c
 
 
+# White space removed around ids, durations and times: ASCII blanks, the
+# information separators, and the Unicode space characters.
+BLANKS = (
+    " \t\n\r\f\u000b\u001c\u001d\u001e\u001f\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_blanks(c: Column | str) -> Column:
     """Remove surrounding white space (any Unicode blank, not only spaces)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(BLANKS))
+
+
+def decimal_value(text: Column) -> Column:
+    """Already trimmed decimal text as a double, possibly infinite; NULL for other text."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when it is a finite double, else NULL."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def to_double(c: Column | str) -> Column:
     """Trimmed decimal text as a double; NULL for anything else or an infinite value."""
-    text = trim_blanks(c)
-    value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return finite(decimal_value(trim_blanks(c)))
 
 
 def to_int32(c: Column | str) -> Column:
@@ -48,7 +66,7 @@ def to_int32(c: Column | str) -> Column:
     `12.9` gives 12, `-12.9` gives -12, `1e3` gives 1000; non-numbers and values
     outside the 32-bit range give NULL.
     """
-    return to_double(c).try_cast("int")
+    return decimal_value(trim_blanks(c)).try_cast("int")
 
 
 def parse_day_first(
@@ -63,14 +81,28 @@ def parse_day_first(
     the leading `d/M/yyyy H:mm` part is parsed and anything after it is ignored,
     which reproduces a lenient parser that drops seconds.
     """
-    text = trim_blanks(c)
+    return parse_trimmed_day_first(trim_blanks(c), formats, minute_prefix)
+
+
+def parse_trimmed_day_first(
+    text: Column,
+    formats: tuple[str, ...] = DAY_FIRST_FORMATS,
+    minute_prefix: bool = False,
+) -> Column:
+    """`parse_day_first` for text that is already trimmed.
+
+    For the default formats the layout is recognised first (with or without
+    seconds), so each value goes to the one parser that can read it and no
+    parse is attempted on text of another layout.
+    """
     if minute_prefix:
         head = F.regexp_extract(text, _MINUTE_PREFIX, 1)
         return F.try_to_timestamp(F.nullif(head, F.lit("")), F.lit(formats[0]))
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
     if formats == DAY_FIRST_FORMATS:
-        return F.when(text.rlike(_DAY_FIRST_TEXT), parsed)
-    return parsed
+        return F.when(text.rlike(_MINUTES_TEXT), F.try_to_timestamp(text, F.lit(formats[0]))).when(
+            text.rlike(_SECONDS_TEXT), F.try_to_timestamp(text, F.lit(formats[1]))
+        )
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
 
 
 def parse_fixed(c: Column | str, fmt: str = FIXED_FORMAT) -> Column:

@@ -7,7 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.functions.parsing import parse_day_first, parse_fixed, to_double, to_int32
+from tripforge.functions.parsing import (
+    decimal_value,
+    finite,
+    parse_fixed,
+    parse_trimmed_day_first,
+    to_double,
+    to_int32,
+    trim_blanks,
+)
 from tripforge.schema import (
     DATE_COLUMNS,
     DURATION,
@@ -38,7 +46,7 @@ def cast_columns(raw: DataFrame) -> DataFrame:
 
 def type_trips(
     raw: DataFrame,
-    date_parser: DateParser = parse_day_first,
+    date_parser: DateParser | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Turn raw trip text (header-named string columns) into the typed trip table.
@@ -46,9 +54,34 @@ def type_trips(
     Ids become 32-bit integers, Duration a double and both dates wall-clock
     timestamps; names are kept exactly. Columns come out in header order,
     followed by the `keep` columns.
+
+    The work is done in steps (trim, then read, then range checks), each a
+    projection that refers to the previous one's columns, so each trimmed
+    text is computed once per row and reused by the checks that follow
+    (the optimizer keeps non-trivial expressions from being copied into
+    every place that uses them).
     """
-    typed = cast_columns(raw).withColumns({name: date_parser(_c(name)) for name in DATE_COLUMNS})
-    return typed.select([_c(name) for name in HEADER] + [_c(k) for k in keep])
+    trimmed = {f"__t{i}": trim_blanks(_c(name)) for i, name in enumerate(HEADER) if name not in NAME_COLUMNS}
+    step1 = raw.select(*[_c(c) for c in raw.columns], *[v.alias(k) for k, v in trimmed.items()])
+    values: dict[str, Column] = {}
+    for i, name in enumerate(HEADER):
+        t = F.col(f"__t{i}")
+        if name in ID_COLUMNS or name == DURATION:
+            values[f"__v{i}"] = decimal_value(t)
+        elif name in DATE_COLUMNS:
+            values[f"__v{i}"] = date_parser(_c(name)) if date_parser is not None else parse_trimmed_day_first(t)
+    step2 = step1.select(*[_c(c) for c in raw.columns], *[v.alias(k) for k, v in values.items()])
+    out: list[Column] = []
+    for i, name in enumerate(HEADER):
+        if name in ID_COLUMNS:
+            out.append(F.col(f"__v{i}").try_cast("int").alias(name))
+        elif name == DURATION:
+            out.append(finite(F.col(f"__v{i}")).alias(name))
+        elif name in DATE_COLUMNS:
+            out.append(F.col(f"__v{i}").alias(name))
+        else:
+            out.append(_c(name).cast("string").alias(name))
+    return step2.select(*out, *[_c(k) for k in keep])
 
 
 def fixed_format_dates(c: Column) -> Column:

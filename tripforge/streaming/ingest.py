@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge import session
-from tripforge.functions.parsing import parse_day_first
 from tripforge.operators.typing import DateParser, type_trips
 from tripforge.schema import DURATION, RAW_SCHEMA, START_DATE, TRIP_SCHEMA, assert_schema
 from tripforge.sources.csv import CSV_OPTIONS
@@ -38,7 +37,7 @@ def incremental_ingest(
     input_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    date_parser: DateParser = parse_day_first,
+    date_parser: DateParser | None = None,
 ) -> DataFrame:
     """Type every newly arrived extract file once and append it to the Parquet sink.
 
