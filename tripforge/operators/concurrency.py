@@ -35,15 +35,22 @@ def concurrent_rentals_peak(trips: DataFrame) -> DataFrame:
         .where(_c(START_DATE).isNotNull() & _c(END_DATE).isNotNull() & (_c(END_DATE) > _c(START_DATE)))
         .select(_c(START_DATE).alias("s"), _c(END_DATE).alias("e"))
     )
-    events = spans.select(F.col("s").alias("ts"), F.lit(1).alias("delta")).unionByName(
-        spans.select(F.col("e").alias("ts"), F.lit(-1).alias("delta"))
+    # Both events of a trip come from one pass over the trips.
+    events = spans.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("s").alias("ts"), F.lit(1).alias("delta")),
+                F.struct(F.col("e").alias("ts"), F.lit(-1).alias("delta")),
+            )
+        )
     )
-    bounds = spans.agg(F.min(F.to_date("s")).alias("lo"), F.max(F.to_date("e")).alias("hi"))
+    per_instant = events.groupBy("ts").agg(F.sum("delta").alias("delta"))
+    bounds = per_instant.agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
     midnights = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day")).select(
-        F.col("day").cast("timestamp").alias("ts"), F.lit(0).alias("delta")
+        F.col("day").cast("timestamp").alias("ts"), F.lit(0).cast("bigint").alias("delta")
     )
     instants = (
-        events.unionByName(midnights)
+        per_instant.unionByName(midnights)
         .groupBy("ts")
         .agg(F.sum("delta").alias("delta"))
         .withColumn("hour", F.date_trunc("hour", "ts"))
