@@ -26,15 +26,28 @@ from tripforge.operators import (
     usage,
 )
 from tripforge.operators.typing import cast_columns
-from tripforge.schema import to_snake
+from tripforge.schema import (
+    BIKE_ID,
+    DURATION,
+    END_DATE,
+    END_STATION_ID,
+    END_STATION_NAME,
+    HEADER,
+    START_DATE,
+    START_STATION_ID,
+    START_STATION_NAME,
+    to_snake,
+)
 from tripforge.sinks import repartition_n as repartition_rows
 from tripforge.sources.tables import read_raw_lines, read_table, read_typed_trips
 from tripforge.sources.workbook import scan_workbooks
 
 
-def _trips(spark: SparkSession, tables_dir: str, keep_key: bool = False) -> DataFrame:
+def _trips(
+    spark: SparkSession, tables_dir: str, keep_key: bool = False, columns: list[str] | None = None
+) -> DataFrame:
     session.prepare(spark)
-    return read_typed_trips(spark, tables_dir, keep_key=keep_key)
+    return read_typed_trips(spark, tables_dir, keep_key=keep_key, columns=columns)
 
 
 def _objects(spark: SparkSession, tables_dir: str, name: str = "source_objects") -> DataFrame:
@@ -51,17 +64,17 @@ def typed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_year(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
-    return to_snake(filters.filter_year(_trips(spark, tables_dir), year))
+    return to_snake(filters.filter_year(_trips(spark, tables_dir, columns=HEADER), year))
 
 
 def filter_date_range(
     spark: SparkSession, tables_dir: str, start=filters.DEFAULT_FROM, end=filters.DEFAULT_TO
 ) -> DataFrame:
-    return to_snake(filters.filter_date_range(_trips(spark, tables_dir), start, end))
+    return to_snake(filters.filter_date_range(_trips(spark, tables_dir, columns=HEADER), start, end))
 
 
 def filter_station(spark: SparkSession, tables_dir: str, names=filters.DEFAULT_STATIONS) -> DataFrame:
-    return to_snake(filters.filter_station(_trips(spark, tables_dir), names))
+    return to_snake(filters.filter_station(_trips(spark, tables_dir, columns=HEADER), names))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -140,7 +153,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_bucket_usage(spark: SparkSession, tables_dir: str, unit: str = "week") -> DataFrame:
-    return usage.date_bucket_usage(_trips(spark, tables_dir), unit)
+    return usage.date_bucket_usage(_trips(spark, tables_dir, columns=[START_DATE, DURATION]), unit)
 
 
 def usage_dashboard(
@@ -151,87 +164,89 @@ def usage_dashboard(
     unit: str = "month",
     stations_list=(filters.DEFAULT_STATION,),
 ) -> DataFrame:
-    return usage.usage_dashboard(_trips(spark, tables_dir), start, end, unit, stations_list)
+    return usage.usage_dashboard(_trips(spark, tables_dir, columns=[START_DATE, DURATION, START_STATION_NAME]), start, end, unit, stations_list)
 
 
 def usage_by_start_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.usage_by_start_station(_trips(spark, tables_dir))
+    return usage.usage_by_start_station(_trips(spark, tables_dir, columns=[START_STATION_ID, DURATION, BIKE_ID]))
 
 
 def top_start_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return usage.top_start_stations(_trips(spark, tables_dir), k)
+    return usage.top_start_stations(_trips(spark, tables_dir, columns=[START_STATION_ID]), k)
 
 
 def station_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.station_pair_flows(_trips(spark, tables_dir))
+    return usage.station_pair_flows(_trips(spark, tables_dir, columns=[START_STATION_ID, END_STATION_ID, DURATION]))
 
 
 def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.station_daily_net_flow(_trips(spark, tables_dir))
+    return usage.station_daily_net_flow(_trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE, END_STATION_ID, END_DATE]))
 
 
 def usage_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.usage_by_hour_of_day(_trips(spark, tables_dir))
+    return usage.usage_by_hour_of_day(_trips(spark, tables_dir, columns=[START_DATE, DURATION]))
 
 
 def usage_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.usage_by_weekday(_trips(spark, tables_dir))
+    return usage.usage_by_weekday(_trips(spark, tables_dir, columns=[START_DATE, DURATION]))
 
 
 def round_trip_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.round_trip_share(_trips(spark, tables_dir))
+    return usage.round_trip_share(_trips(spark, tables_dir, columns=[START_DATE, START_STATION_ID, END_STATION_ID]))
 
 
 def yearly_trip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.yearly_trip_totals(_trips(spark, tables_dir))
+    return usage.yearly_trip_totals(_trips(spark, tables_dir, columns=[START_DATE, DURATION]))
 
 
 def rolling_7day_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.rolling_7day_usage(_trips(spark, tables_dir))
+    return usage.rolling_7day_usage(_trips(spark, tables_dir, columns=[START_DATE]))
 
 
 def busiest_hour_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.busiest_hour_per_station(_trips(spark, tables_dir))
+    return usage.busiest_hour_per_station(_trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE]))
 
 
 def dashboard_station_picklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.dashboard_station_picklist(_trips(spark, tables_dir))
+    return usage.dashboard_station_picklist(_trips(spark, tables_dir, columns=[START_STATION_NAME]))
 
 
 def bike_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.bike_usage_summary(_trips(spark, tables_dir))
+    return usage.bike_usage_summary(_trips(spark, tables_dir, columns=[BIKE_ID, DURATION, START_DATE, START_STATION_ID]))
 
 
 def monthly_active_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.monthly_active_bikes(_trips(spark, tables_dir))
+    return usage.monthly_active_bikes(_trips(spark, tables_dir, columns=[START_DATE, BIKE_ID]))
 
 
 def approx_active_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.approx_active_bikes(_trips(spark, tables_dir))
+    return usage.approx_active_bikes(_trips(spark, tables_dir, columns=[START_DATE, BIKE_ID]))
 
 
 def duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.duration_quantiles(_trips(spark, tables_dir))
+    return usage.duration_quantiles(_trips(spark, tables_dir, columns=[START_DATE, DURATION]))
 
 
 def bike_relocation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bikes.bike_relocation_gaps(_trips(spark, tables_dir))
+    return bikes.bike_relocation_gaps(_trips(spark, tables_dir, columns=HEADER))
 
 
 def concurrent_rentals_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return concurrency.concurrent_rentals_peak(_trips(spark, tables_dir))
+    return concurrency.concurrent_rentals_peak(_trips(spark, tables_dir, columns=HEADER))
 
 
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.station_demand_forecast(_trips(spark, tables_dir))
+    return forecast.station_demand_forecast(_trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE]))
 
 
 def station_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_name_history(_trips(spark, tables_dir))
+    return stations.station_name_history(_trips(spark, tables_dir, columns=[START_STATION_ID, START_STATION_NAME, START_DATE, END_STATION_ID, END_STATION_NAME, END_DATE]))
 
 
 def station_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_id_name_conflicts(_trips(spark, tables_dir))
+    return stations.station_id_name_conflicts(
+        _trips(spark, tables_dir, columns=[START_STATION_ID, START_STATION_NAME, END_STATION_ID, END_STATION_NAME])
+    )
 
 
 # Quality reports -----------------------------------------------------------------
@@ -243,7 +258,7 @@ def extract_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rental_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.rental_id_duplicates(_trips(spark, tables_dir, keep_key=True))
+    return quality.rental_id_duplicates(_trips(spark, tables_dir, keep_key=True, columns=HEADER))
 
 
 def duplicate_extract_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,19 +267,19 @@ def duplicate_extract_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duration_consistency_check(_trips(spark, tables_dir, keep_key=True))
+    return quality.duration_consistency_check(_trips(spark, tables_dir, keep_key=True, columns=[DURATION, START_DATE, END_DATE]))
 
 
 def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.trip_anomalies(_trips(spark, tables_dir))
+    return quality.trip_anomalies(_trips(spark, tables_dir, columns=[END_DATE, START_DATE, DURATION]))
 
 
 def late_lines_by_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_lines_by_extract(_trips(spark, tables_dir, keep_key=True))
+    return quality.late_lines_by_extract(_trips(spark, tables_dir, keep_key=True, columns=[START_DATE]))
 
 
 def extract_week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.extract_week_coverage(_trips(spark, tables_dir, keep_key=True))
+    return quality.extract_week_coverage(_trips(spark, tables_dir, keep_key=True, columns=[START_DATE]))
 
 
 # Manifest reports ---------------------------------------------------------------

@@ -36,10 +36,31 @@ def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_lines(read_table(spark, tables_dir, "trip_lines"))
 
 
-def read_typed_trips(spark: SparkSession, tables_dir: str, keep_key: bool = False) -> DataFrame:
+def computed_once(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Hand on `columns` of `df` through a generator that yields each row once.
+
+    Typing text is costly (trims, regular expressions, time parsing). A filter
+    on a typed column would otherwise be pushed below the typing projection
+    and inlined there, repeating the typing expressions once per condition.
+    Catalyst does not push a filter on generated columns below the generator,
+    so filters after this point read the values computed once per row. Only
+    the listed columns are typed, which keeps column pruning.
+    """
+    cols = list(columns) if columns is not None else list(df.columns)
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in cols]))))
+
+
+def read_typed_trips(
+    spark: SparkSession, tables_dir: str, keep_key: bool = False, columns: list[str] | None = None
+) -> DataFrame:
     """The `trip_lines` table typed exactly as the conversion job types CSV files.
 
     With `keep_key`, the extract file of each line stays as `extract_key`.
+    With `columns`, only those typed columns are returned, each computed once
+    per row (see `computed_once`), for reports that filter on them.
     """
     keep = ("extract_key",) if keep_key else ()
-    return type_trips(read_raw_lines(spark, tables_dir), keep=keep)
+    typed = type_trips(read_raw_lines(spark, tables_dir), keep=keep)
+    if columns is None:
+        return typed
+    return computed_once(typed, list(columns) + list(keep))
