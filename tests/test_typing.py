@@ -153,3 +153,18 @@ def test_overlapping_output_is_refused(spark, scratch):
     _write(os.path.join(run, "raw"), "a.csv", FIXTURE_CSV)
     with pytest.raises(OverlappingPaths):
         csv_to_parquet(spark, os.path.join(run, "raw"), os.path.join(run, "raw", "typed"))
+
+
+def test_csv_sink_round_trip(spark, scratch):
+    from tests.compare import normalised
+    from tripforge.sinks import write_csv
+    from tripforge.sources.tables import read_typed_trips
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    trips = read_typed_trips(spark, tables_dir)
+    run = os.path.join(scratch, f"sink-{uuid.uuid4().hex}")
+    write_csv(trips, os.path.join(run, "csv"), 3)
+    back = csv_to_parquet(spark, os.path.join(run, "csv"), os.path.join(run, "typed"))
+    assert normalised(tuple(r) for r in back.collect()) == normalised(tuple(r) for r in trips.collect())
+    padded = back.where(F.col("`StartStation Name`").endswith(" ")).count()
+    assert padded == trips.where(F.col("`StartStation Name`").endswith(" ")).count() > 0

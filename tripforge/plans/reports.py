@@ -112,7 +112,7 @@ def sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
-    raw = read_raw_lines(spark, tables_dir).drop("extract_key")
+    raw = read_raw_lines(spark, tables_dir, as_csv_cells=False).drop("extract_key")
     return to_snake(cast_columns(raw))
 
 
@@ -254,7 +254,7 @@ def station_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def extract_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
-    return quality.extract_quality_report(read_raw_lines(spark, tables_dir))
+    return quality.extract_quality_report(read_raw_lines(spark, tables_dir, as_csv_cells=False))
 
 
 def rental_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def rental_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_extract_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
-    return quality.duplicate_extract_copies(read_raw_lines(spark, tables_dir))
+    return quality.duplicate_extract_copies(read_raw_lines(spark, tables_dir, as_csv_cells=False))
 
 
 def duration_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:

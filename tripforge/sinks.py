@@ -84,12 +84,19 @@ def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
     Times are written day first with seconds, so the conversion job reads them
     back to the same values.
     """
-    writer = repartition_n(df, num_files).write.mode("overwrite").options(**{
-        k: v for k, v in CSV_OPTIONS.items() if k in ("header", "sep", "quote", "escape", "encoding")
-    })
-    writer.option("timestampFormat", DAY_FIRST_WRITE_FORMAT).option("nullValue", "").option(
-        "emptyValue", '""'
-    ).option("quoteAll", "false").csv(path)
+    dialect = {k: v for k, v in CSV_OPTIONS.items() if k in ("header", "sep", "quote", "escape", "encoding")}
+    (
+        repartition_n(df, num_files)
+        .write.mode("overwrite")
+        .options(**dialect)
+        # The writer trims blanks around values unless told not to; names keep theirs.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", DAY_FIRST_WRITE_FORMAT)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .csv(path)
+    )
 
 
 def write_text(df: DataFrame, column: str, path: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.operators.typing import type_trips
-from tripforge.schema import HEADER, snake_name
+from tripforge.schema import HEADER, from_snake, snake_name
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,9 +31,14 @@ def raw_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*fields, *extra)
 
 
-def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The `trip_lines` table as header-named raw text plus `extract_key`."""
-    return raw_lines(read_table(spark, tables_dir, "trip_lines"))
+def read_raw_lines(spark: SparkSession, tables_dir: str, as_csv_cells: bool = True) -> DataFrame:
+    """The `trip_lines` table as header-named raw text plus `extract_key`.
+
+    With `as_csv_cells` (the default), empty fields read as NULL, as empty CSV
+    cells do; without it every field is the text exactly as given.
+    """
+    lines = read_table(spark, tables_dir, "trip_lines")
+    return raw_lines(lines) if as_csv_cells else from_snake(lines)
 
 
 def computed_once(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
