@@ -164,11 +164,15 @@ def usage_dashboard(
     unit: str = "month",
     stations_list=(filters.DEFAULT_STATION,),
 ) -> DataFrame:
-    return usage.usage_dashboard(_trips(spark, tables_dir, columns=[START_DATE, DURATION, START_STATION_NAME]), start, end, unit, stations_list)
+    return usage.usage_dashboard(
+        _trips(spark, tables_dir, columns=[START_DATE, DURATION, START_STATION_NAME]), start, end, unit, stations_list
+    )
 
 
 def usage_by_start_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.usage_by_start_station(_trips(spark, tables_dir, columns=[START_STATION_ID, DURATION, BIKE_ID]))
+    return usage.usage_by_start_station(
+        _trips(spark, tables_dir, columns=[START_STATION_ID, DURATION, BIKE_ID])
+    )
 
 
 def top_start_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -176,11 +180,15 @@ def top_start_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def station_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.station_pair_flows(_trips(spark, tables_dir, columns=[START_STATION_ID, END_STATION_ID, DURATION]))
+    return usage.station_pair_flows(
+        _trips(spark, tables_dir, columns=[START_STATION_ID, END_STATION_ID, DURATION])
+    )
 
 
 def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.station_daily_net_flow(_trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE, END_STATION_ID, END_DATE]))
+    return usage.station_daily_net_flow(
+        _trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE, END_STATION_ID, END_DATE])
+    )
 
 
 def usage_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +200,9 @@ def usage_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def round_trip_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.round_trip_share(_trips(spark, tables_dir, columns=[START_DATE, START_STATION_ID, END_STATION_ID]))
+    return usage.round_trip_share(
+        _trips(spark, tables_dir, columns=[START_DATE, START_STATION_ID, END_STATION_ID])
+    )
 
 
 def yearly_trip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +222,9 @@ def dashboard_station_picklist(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def bike_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.bike_usage_summary(_trips(spark, tables_dir, columns=[BIKE_ID, DURATION, START_DATE, START_STATION_ID]))
+    return usage.bike_usage_summary(
+        _trips(spark, tables_dir, columns=[BIKE_ID, DURATION, START_DATE, START_STATION_ID])
+    )
 
 
 def monthly_active_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +252,9 @@ def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_name_history(_trips(spark, tables_dir, columns=[START_STATION_ID, START_STATION_NAME, START_DATE, END_STATION_ID, END_STATION_NAME, END_DATE]))
+    return stations.station_name_history(
+        _trips(spark, tables_dir, columns=[START_STATION_ID, START_STATION_NAME, START_DATE, END_STATION_ID, END_STATION_NAME, END_DATE])
+    )
 
 
 def station_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +281,9 @@ def duplicate_extract_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duration_consistency_check(_trips(spark, tables_dir, keep_key=True, columns=[DURATION, START_DATE, END_DATE]))
+    return quality.duration_consistency_check(
+        _trips(spark, tables_dir, keep_key=True, columns=[DURATION, START_DATE, END_DATE])
+    )
 
 
 def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

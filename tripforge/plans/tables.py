@@ -90,7 +90,10 @@ def column_matches(status: DataFrame, target: StructType = TRIP_SCHEMA) -> DataF
     names = F.transform(F.from_json("columns", "array<array<string>>"), lambda pair: pair[0])
     targets = F.array(*[F.lit(f.name) for f in target.fields])
     pairs = F.transform(
-        targets, lambda t: F.struct(t.alias("target_column"), F.when(F.array_contains(names, t), t).alias("source_column"))
+        targets,
+        lambda t: F.struct(
+            t.alias("target_column"), F.when(F.array_contains(names, t), t).alias("source_column")
+        ),
     )
     readable = status.where(F.col("columns") != "[]")
     return readable.select("key", F.inline(pairs))
