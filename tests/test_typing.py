@@ -168,3 +168,14 @@ def test_csv_sink_round_trip(spark, scratch):
     assert normalised(tuple(r) for r in back.collect()) == normalised(tuple(r) for r in trips.collect())
     padded = back.where(F.col("`StartStation Name`").endswith(" ")).count()
     assert padded == trips.where(F.col("`StartStation Name`").endswith(" ")).count() > 0
+
+
+def test_positional_read_shifts_instead_of_failing(spark, scratch):
+    from tripforge.sources.csv import read_extracts
+
+    run = os.path.join(scratch, f"pos-{uuid.uuid4().hex}")
+    _write(os.path.join(run, "raw"), "b.csv", "A,B,C,D,E,F,G,H,I\n1,2,3,4,5,6,7,8,9\n")
+    rows = read_extracts(spark, os.path.join(run, "raw"), check_header=False).collect()
+    assert [tuple(r) for r in rows] == [tuple(str(i) for i in range(1, 10))]
+    with pytest.raises(Exception):
+        read_extracts(spark, os.path.join(run, "raw")).collect()
