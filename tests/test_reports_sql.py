@@ -26,6 +26,8 @@ CASES = [
     (reports.yearly_trip_totals, sql.YEARLY_TRIP_TOTALS_SQL),
     (reports.rolling_7day_usage, sql.ROLLING_7DAY_USAGE_SQL),
     (reports.busiest_hour_per_station, sql.BUSIEST_HOUR_PER_STATION_SQL),
+    (reports.station_hourly_imbalance, sql.STATION_HOURLY_IMBALANCE_SQL),
+    (reports.commute_peak_share, sql.COMMUTE_PEAK_SHARE_SQL),
     (reports.dashboard_station_picklist, sql.DASHBOARD_STATION_PICKLIST_SQL),
     (reports.bike_usage_summary, sql.BIKE_USAGE_SUMMARY_SQL),
     (reports.monthly_active_bikes, sql.MONTHLY_ACTIVE_BIKES_SQL),

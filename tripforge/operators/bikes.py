@@ -1,9 +1,11 @@
 """Per-bike sequences: where a bike was moved between two hires.
 
 Consecutive trips of a bike are found with a window, but the window is keyed
-by (bike, month of hire) rather than by bike alone, so one very busy bike is
-spread over many tasks. The first trip of each month then takes its
-predecessor from a small table holding the last trip of every (bike, month).
+by (bike, day of hire) rather than by bike alone, so one very busy bike is
+spread over many tasks. The first trip of each day then takes its
+predecessor from a table holding the last trip of every (bike, day); that
+table has at most one row per bike and calendar day, so its window per bike
+is bounded by the calendar, not by the number of trips.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def bike_relocation_gaps(trips: DataFrame) -> DataFrame:
         trips.select(*[_c(h) for h in HEADER])
         .where(_c(BIKE_ID).isNotNull() & _c(START_DATE).isNotNull())
         .distinct()
-        .withColumns({"ord": trip_order_key(), "part": F.trunc(_c(START_DATE), "month")})
+        .withColumns({"ord": trip_order_key(), "part": F.to_date(_c(START_DATE))})
     )
     previous = F.struct(
         _c(RENTAL_ID).alias("rental_id"), _c(END_STATION_ID).alias("end_station"), _c(END_DATE).alias("end_date")
@@ -59,7 +61,7 @@ def bike_relocation_gaps(trips: DataFrame) -> DataFrame:
         {"prev": F.lag(previous).over(in_part), "first_in_part": F.row_number().over(in_part) == 1}
     )
 
-    # Last trip of every (bike, month), then the one of the bike's previous month.
+    # Last trip of every (bike, day), then the one of the bike's previous day with trips.
     last_of_part = distinct.groupBy(_c(BIKE_ID).alias("bike"), F.col("part")).agg(
         F.max_by(previous, F.col("ord")).alias("last")
     )

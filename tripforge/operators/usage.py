@@ -287,3 +287,47 @@ def duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
         .agg(q.alias("q"))
         .select("month", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# Commuting peaks on weekdays: hire hours 07:00-09:59 and 16:00-18:59.
+PEAK_HOURS = (7, 8, 9, 16, 17, 18)
+
+
+def station_hourly_imbalance(trips: DataFrame) -> DataFrame:
+    """Per station and hour of the day: departures, arrivals and net change of bikes.
+
+    Shows which stations drain or fill at which time of day, the pattern a
+    rebalancing plan follows. Same single-aggregation shape as the daily net
+    flow.
+    """
+    departures = trips.where(_c(START_STATION_ID).isNotNull() & _c(START_DATE).isNotNull()).select(
+        _c(START_STATION_ID).alias("station_id"),
+        F.hour(_c(START_DATE)).alias("hour"),
+        F.lit(1).alias("dep"),
+        F.lit(0).alias("arr"),
+    )
+    arrivals = trips.where(_c(END_STATION_ID).isNotNull() & _c(END_DATE).isNotNull()).select(
+        _c(END_STATION_ID).alias("station_id"),
+        F.hour(_c(END_DATE)).alias("hour"),
+        F.lit(0).alias("dep"),
+        F.lit(1).alias("arr"),
+    )
+    return (
+        departures.unionByName(arrivals)
+        .groupBy("station_id", "hour")
+        .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+        .withColumn("net", F.col("arrivals") - F.col("departures"))
+    )
+
+
+def commute_peak_share(trips: DataFrame, peak_hours: tuple[int, ...] = PEAK_HOURS) -> DataFrame:
+    """Per month of hire: trips, weekday peak-hour trips and their share."""
+    start = _c(START_DATE)
+    weekday = F.dayofweek(start).between(2, 6)
+    peak = weekday & F.hour(start).isin(list(peak_hours))
+    return (
+        trips.where(start.isNotNull())
+        .groupBy(_month(START_DATE).alias("month"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(peak).alias("peak_trips"))
+        .withColumn("share", F.col("peak_trips") / F.col("trips"))
+    )

@@ -213,6 +213,18 @@ def rolling_7day_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.rolling_7day_usage(_trips(spark, tables_dir, columns=[START_DATE]))
 
 
+def station_hourly_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and net change per station and hour of the day."""
+    return usage.station_hourly_imbalance(
+        _trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE, END_STATION_ID, END_DATE])
+    )
+
+
+def commute_peak_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the share of hires made in weekday commuting peaks."""
+    return usage.commute_peak_share(_trips(spark, tables_dir, columns=[START_DATE]))
+
+
 def busiest_hour_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.busiest_hour_per_station(_trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE]))
 

@@ -161,6 +161,27 @@ SELECT d.day, d.trips, (SELECT sum(e.trips) FROM daily e WHERE e.day BETWEEN d.d
 FROM daily d
 """
 
+STATION_HOURLY_IMBALANCE_SQL = TYPED_TRIPS + """
+, moves AS (
+  SELECT startstation_id AS station_id, CAST(hour(start_date) AS INTEGER) AS hour, 1 AS dep, 0 AS arr FROM trips
+  WHERE startstation_id IS NOT NULL AND start_date IS NOT NULL
+  UNION ALL
+  SELECT endstation_id, CAST(hour(end_date) AS INTEGER), 0, 1 FROM trips
+  WHERE endstation_id IS NOT NULL AND end_date IS NOT NULL
+)
+SELECT station_id, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM moves GROUP BY 1, 2
+"""
+
+COMMUTE_PEAK_SHARE_SQL = TYPED_TRIPS + """
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, count(*) AS trips,
+       count(*) FILTER (WHERE isodow(start_date) <= 5 AND hour(start_date) IN (7, 8, 9, 16, 17, 18)) AS peak_trips,
+       (count(*) FILTER (WHERE isodow(start_date) <= 5 AND hour(start_date) IN (7, 8, 9, 16, 17, 18))) / count(*)
+         AS share
+FROM trips WHERE start_date IS NOT NULL GROUP BY 1
+"""
+
 BUSIEST_HOUR_PER_STATION_SQL = TYPED_TRIPS + """
 , per_hour AS (
   SELECT startstation_id AS station_id, CAST(hour(start_date) AS INTEGER) AS hour, count(*) AS trips
