@@ -270,3 +270,14 @@ def test_path_parts(spark, key, base, suffix):
 
     r = spark.createDataFrame([(key,)], "key string").select(base_name("key").alias("b"), last_suffix("key").alias("s")).first()
     assert (r["b"], r["s"]) == (base, suffix)
+
+
+def test_staged_columns_describe_accepted_files(spark, scratch):
+    run = _run(scratch, "staged-cols")
+    _file(os.path.join(run, "a.parquet"), _parquet_bytes(_trip_table()))
+    _file(os.path.join(run, "b.parquet"), _parquet_bytes(_trip_table().append_column("Note", pa.array(["n"] * 4))))
+    files = spark.createDataFrame([(n, os.path.join(run, n)) for n in ("a.parquet", "b.parquet")], "key string, path string")
+    status, table = tables.load_serving_table(spark, files, os.path.join(run, "st"), os.path.join(run, "tbl"))
+    cols = {r["column_name"]: (r["order_id"], r["files"]) for r in tables.staged_columns(status).collect()}
+    assert cols["Rental Id"] == (0, 2) and cols["Note"] == (9, 1)
+    assert spark.table(tables.STAGE_VIEW).count() == 8 and table.count() == 8

@@ -17,6 +17,7 @@ from tripforge.schema import TRIP_SCHEMA
 from tripforge.sources.staged import load_accepted, validate_files
 
 SERVING_TABLE = "rented_cycles_usage"
+STAGE_VIEW = "staged_trip_files"
 DESCRIPTION_DDL = "column_name string, type string, nullable boolean, order_id int"
 
 
@@ -24,9 +25,15 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def bind_parquet_stage(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Bind (or rebind) `name` to the Parquet data at `location`; no data is copied."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING parquet OPTIONS (path {_literal(location)})")
+def bind_parquet_stage(spark: SparkSession, name: str, location: str | list[str]) -> DataFrame:
+    """Bind (or rebind) `name` to the Parquet data at `location`; no data is copied.
+
+    `location` is a folder, or a list of files.
+    """
+    if isinstance(location, str):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING parquet OPTIONS (path {_literal(location)})")
+    else:
+        spark.read.parquet(*location).createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -106,12 +113,16 @@ def load_serving_table(
     table_location: str,
     table: str = SERVING_TABLE,
     target: StructType = TRIP_SCHEMA,
+    stage: str = STAGE_VIEW,
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the serving table from staged files; returns (per-file status, table).
 
-    Every file is validated on executors and the status is written once to
-    `status_path`. The table is recreated empty from `target`, then every
-    accepted file is loaded by exact column name; skipped files add nothing.
+    Steps: every file is validated on executors and the status (key, status,
+    rows, error) is written once to `status_path`; the stage name is bound to
+    the readable files, without copying; their column list is described from
+    the footers (`staged_columns`); the table is recreated empty from
+    `target`; then every accepted file is loaded by exact column name.
+    Skipped files add nothing, and a rerun gives the same table.
     """
     session.prepare(spark)
     validate_files(spark, files, target).write.mode("overwrite").parquet(status_path)
@@ -119,6 +130,22 @@ def load_serving_table(
     # The accepted-file list is metadata, one entry per file, like a file index.
     loaded = status.where(F.col("status") == "loaded").select("path", "columns").collect()
     accepted = [(r["path"], r["columns"]) for r in loaded]
+    if accepted:
+        bind_parquet_stage(spark, stage, [path for path, _cols in accepted])
     create_table_from_template(spark, table, target, table_location)
     load_accepted(spark, accepted, target).write.insertInto(table, overwrite=True)
     return status, spark.table(table)
+
+
+def staged_columns(status: DataFrame) -> DataFrame:
+    """Column list of the accepted staged files: name, type and how many files hold it.
+
+    Read from the status table (file footers), in the order of first
+    appearance, so differing files show up as columns held by fewer files.
+    """
+    pairs = status.where(F.col("status") == "loaded").select(
+        F.posexplode(F.from_json("columns", "array<array<string>>")).alias("pos", "pair")
+    )
+    return pairs.groupBy(F.col("pair")[0].alias("column_name"), F.col("pair")[1].alias("type")).agg(
+        F.min("pos").cast("int").alias("order_id"), F.count(F.lit(1)).alias("files")
+    )
