@@ -79,7 +79,7 @@ def test_sync_plan_and_second_sync_copies_nothing(spark, scratch):
     plan = {r["key"]: r["reason"] for r in manifest.sync_plan(source, dest).collect()}
     assert plan == {"new.csv": "missing", "resized.csv": "size differs", "newer.csv": "source newer"}
     copied = sync_files(spark, source, dest, src, dst, os.path.join(run, "r1"))
-    assert sorted(r["key"] for r in copied.collect()) == ["new.csv", "newer.csv", "resized.csv"]
+    assert {r["key"]: r["reason"] for r in copied.collect()} == plan
     assert os.path.exists(os.path.join(dst, "local.csv"))
     # The copy keeps the source time, so a second sync plans nothing.
     for key in ("new.csv", "newer.csv", "resized.csv"):
@@ -103,7 +103,8 @@ def test_copy_files_is_retry_safe_and_substitutes(spark, scratch):
     plan = manifest.substitute_file(listed, repl)
     for attempt in ("one", "two"):
         result = copy_files(spark, plan, src, dst, os.path.join(run, attempt))
-        assert sorted(tuple(r) for r in result.collect()) == [("u/a b.csv", 3, "copied"), ("u/book.csv", 8, "copied")]
+        got = sorted(tuple(r) for r in result.select("key", "bytes", "status").collect())
+        assert got == [("u/a b.csv", 3, "copied"), ("u/book.csv", 8, "copied")]
     files = sorted(os.path.relpath(os.path.join(d, f), dst) for d, _, fs in os.walk(dst) for f in fs)
     assert files == ["u/a b.csv", "u/book.csv"]
 
