@@ -7,7 +7,7 @@ import tempfile
 import threading
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _shipped: set[str] = set()
 _lock = threading.Lock()
@@ -60,3 +60,16 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     if folder:
         return folder
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the session's checkpoint folder when one is set.
+
+    Used for small intermediate tables that a plan refers to several times,
+    so later stages read the written rows instead of re-planning (and
+    possibly recomputing) their whole lineage. Without a checkpoint folder
+    the DataFrame is returned unchanged, which gives the same result.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
