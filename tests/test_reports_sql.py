@@ -36,6 +36,7 @@ CASES = [
     (reports.extract_week_coverage, sql.EXTRACT_WEEK_COVERAGE_SQL),
     (reports.duration_consistency_check, sql.DURATION_CONSISTENCY_CHECK_SQL),
     (reports.rental_id_duplicates, sql.RENTAL_ID_DUPLICATES_SQL),
+    (reports.extract_quality_report, sql.EXTRACT_QUALITY_REPORT_SQL),
     (reports.filter_suffix, sql.FILTER_SUFFIX_SQL),
     (reports.normalize_name_report, sql.NORMALIZE_NAME_SQL),
     (reports.path_parts, sql.PATH_PARTS_SQL),
@@ -58,3 +59,16 @@ def test_report_matches_sql(spark, job, query, scale):
 
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, tables_dir), tables_dir, query)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantined_lines_match_sql(spark, scale):
+    import os
+
+    from tripforge.operators.quality import split_bad_lines
+    from tripforge.schema import from_snake, to_snake
+    from tripforge.sources.tables import read_table
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    _accepted, bad = split_bad_lines(from_snake(read_table(spark, tables_dir, "trip_lines")))
+    assert_same(to_snake(bad), tables_dir, sql.QUARANTINE_BAD_LINES_SQL)

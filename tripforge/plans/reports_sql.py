@@ -338,3 +338,75 @@ SELECT COALESCE(s.name, c.name) AS name,
 FROM saved s FULL OUTER JOIN cur c ON c.name = s.name
 WHERE s.name IS NULL OR c.name IS NULL OR s.saved_size IS DISTINCT FROM c.current_size
 """
+
+# Line-level checks over raw text: a value is bad when it is not blank but
+# does not type. Built from one expression per kind of field.
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE_RE = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?"
+
+
+def _trimmed(col: str) -> str:
+    return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+
+
+def _blank(col: str) -> str:
+    return rf"({col} IS NULL OR regexp_full_match({col}, '\s*'))"
+
+
+def _bad_id(col: str) -> str:
+    t = _trimmed(col)
+    typed = f"CASE WHEN regexp_full_match({t}, '{_NUMBER_RE}') THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS INTEGER) END"
+    return f"(NOT {_blank(col)} AND ({typed}) IS NULL)"
+
+
+def _bad_duration(col: str) -> str:
+    t = _trimmed(col)
+    typed = f"CASE WHEN regexp_full_match({t}, '{_NUMBER_RE}') AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN 1 END"
+    return f"(NOT {_blank(col)} AND ({typed}) IS NULL)"
+
+
+def _bad_date(col: str) -> str:
+    t = _trimmed(col)
+    typed = (
+        f"CASE WHEN regexp_full_match({t}, '{_DATE_RE}') THEN "
+        f"COALESCE(try_strptime({t}, '%d/%m/%Y %H:%M'), try_strptime({t}, '%d/%m/%Y %H:%M:%S')) END"
+    )
+    return f"(NOT {_blank(col)} AND ({typed}) IS NULL)"
+
+
+_ID_FIELDS = ("rental_id", "bike_id", "endstation_id", "startstation_id")
+_RAW_FIELDS = (
+    "rental_id, duration, bike_id, end_date, endstation_id, endstation_name, "
+    "start_date, startstation_id, startstation_name"
+)
+
+EXTRACT_QUALITY_REPORT_SQL = f"""
+SELECT extract_key,
+  count(*) AS lines,
+  CAST(sum({" + ".join(f"CAST({_bad_id(c)} AS INTEGER)" for c in _ID_FIELDS)}) AS BIGINT) AS bad_ids,
+  count(*) FILTER (WHERE {_bad_duration("duration")}) AS bad_duration,
+  CAST(sum(CAST({_bad_date("end_date")} AS INTEGER) + CAST({_bad_date("start_date")} AS INTEGER)) AS BIGINT)
+    AS bad_dates,
+  count(*) FILTER (WHERE {_blank("end_date")}) AS blank_end,
+  count(*) - count(DISTINCT ({_RAW_FIELDS})) AS repeated_lines
+FROM trip_lines GROUP BY extract_key
+"""
+
+# Header names of the raw fields, in header order, as quarantine reasons.
+_REASONS = (
+    ("rental_id", "Rental Id", _bad_id),
+    ("duration", "Duration", _bad_duration),
+    ("bike_id", "Bike Id", _bad_id),
+    ("end_date", "End Date", _bad_date),
+    ("endstation_id", "EndStation Id", _bad_id),
+    ("start_date", "Start Date", _bad_date),
+    ("startstation_id", "StartStation Id", _bad_id),
+)
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT {_RAW_FIELDS}, extract_key,
+    CASE {" ".join(f"WHEN {check(col)} THEN '{name}'" for col, name, check in _REASONS)} END AS reason
+  FROM trip_lines
+) WHERE reason IS NOT NULL
+"""
