@@ -37,6 +37,15 @@ CASES = [
     (reports.duration_consistency_check, sql.DURATION_CONSISTENCY_CHECK_SQL),
     (reports.rental_id_duplicates, sql.RENTAL_ID_DUPLICATES_SQL),
     (reports.extract_quality_report, sql.EXTRACT_QUALITY_REPORT_SQL),
+    (reports.cast_columns_report, sql.CAST_COLUMNS_SQL),
+    (reports.parse_timestamp_multi, sql.PARSE_TIMESTAMP_MULTI_SQL),
+    (reports.parse_timestamp_fixed, sql.PARSE_TIMESTAMP_FIXED_SQL),
+    (reports.preview_rows, sql.PREVIEW_ROWS_SQL),
+    (reports.column_profile, sql.COLUMN_PROFILE_SQL),
+    (reports.filter_globs, sql.FILTER_GLOBS_SQL),
+    (reports.late_lines_by_extract, sql.LATE_LINES_BY_EXTRACT_SQL),
+    (reports.station_id_name_conflicts, sql.STATION_ID_NAME_CONFLICTS_SQL),
+    (reports.duplicate_extract_copies, sql.DUPLICATE_EXTRACT_COPIES_SQL),
     (reports.filter_suffix, sql.FILTER_SUFFIX_SQL),
     (reports.normalize_name_report, sql.NORMALIZE_NAME_SQL),
     (reports.path_parts, sql.PATH_PARTS_SQL),

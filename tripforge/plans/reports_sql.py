@@ -22,6 +22,8 @@ WITH raw AS (
     regexp_replace(NULLIF(start_date, ''), '^\s+|\s+$', '', 'g') AS sdt,
     regexp_replace(NULLIF(startstation_id, ''), '^\s+|\s+$', '', 'g') AS ssid,
     NULLIF(startstation_name, '') AS ssname,
+    endstation_name AS raw_end_name,
+    startstation_name AS raw_start_name,
     end_date AS end_text,
     start_date AS start_text,
     extract_key
@@ -45,6 +47,8 @@ trips AS (
     CASE WHEN regexp_full_match(ssid, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
          THEN TRY_CAST(trunc(TRY_CAST(ssid AS DOUBLE)) AS INTEGER) END AS startstation_id,
     ssname AS startstation_name,
+    raw_end_name,
+    raw_start_name,
     end_text,
     start_text,
     extract_key
@@ -410,3 +414,96 @@ SELECT * FROM (
   FROM trip_lines
 ) WHERE reason IS NOT NULL
 """
+
+CAST_COLUMNS_SQL = TYPED_TRIPS + """
+SELECT rental_id, duration, bike_id, end_text AS end_date, endstation_id, raw_end_name AS endstation_name,
+       start_text AS start_date, startstation_id, raw_start_name AS startstation_name
+FROM trips
+"""
+
+PARSE_TIMESTAMP_MULTI_SQL = TYPED_TRIPS + """
+SELECT start_text AS start_date, start_date AS start_parsed, end_text AS end_date, end_date AS end_parsed FROM trips
+"""
+
+PARSE_TIMESTAMP_FIXED_SQL = r"""
+SELECT start_date,
+       CASE WHEN regexp_full_match(start_date, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+            THEN try_strptime(start_date, '%d/%m/%Y %H:%M') END AS start_parsed
+FROM trip_lines
+"""
+
+PREVIEW_ROWS_SQL = TYPED_TRIPS + f"""
+SELECT {TRIP_COLUMNS} FROM trips
+ORDER BY rental_id NULLS LAST, duration NULLS LAST, bike_id NULLS LAST, end_date NULLS LAST,
+         endstation_id NULLS LAST, endstation_name NULLS LAST, start_date NULLS LAST,
+         startstation_id NULLS LAST, startstation_name NULLS LAST
+LIMIT 10
+"""
+
+COLUMN_PROFILE_SQL = TYPED_TRIPS + """
+SELECT * FROM (VALUES
+  (0, 'Rental Id', 'int', (SELECT count(rental_id) FROM trips)),
+  (1, 'Duration', 'double', (SELECT count(duration) FROM trips)),
+  (2, 'Bike Id', 'int', (SELECT count(bike_id) FROM trips)),
+  (3, 'End Date', 'timestamp', (SELECT count(end_date) FROM trips)),
+  (4, 'EndStation Id', 'int', (SELECT count(endstation_id) FROM trips)),
+  (5, 'EndStation Name', 'string', (SELECT count(endstation_name) FROM trips)),
+  (6, 'Start Date', 'timestamp', (SELECT count(start_date) FROM trips)),
+  (7, 'StartStation Id', 'int', (SELECT count(startstation_id) FROM trips)),
+  (8, 'StartStation Name', 'string', (SELECT count(startstation_name) FROM trips))
+) AS t(position, column_name, type, non_null)
+"""
+
+FILTER_GLOBS_SQL = r"""
+SELECT key, size, modified FROM source_objects
+WHERE starts_with(key, 'usage-stats/')
+  AND (regexp_full_match(substr(key, 13), '(?s).*\.csv') OR regexp_full_match(substr(key, 13), '(?s).*\.xlsx'))
+"""
+
+LATE_LINES_BY_EXTRACT_SQL = TYPED_TRIPS + r"""
+, weeks AS (
+  SELECT DISTINCT extract_key,
+    try_strptime(NULLIF(regexp_extract(regexp_replace(extract_key, '\.[^./]*$', ''),
+      '^.*([0-9]{2}(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[0-9]{4})-([0-9]{2}(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[0-9]{4})', 1), ''),
+      '%d%b%Y')::DATE AS week_start,
+    try_strptime(NULLIF(regexp_extract(regexp_replace(extract_key, '\.[^./]*$', ''),
+      '^.*([0-9]{2}(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[0-9]{4})-([0-9]{2}(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[0-9]{4})', 2), ''),
+      '%d%b%Y')::DATE AS week_end
+  FROM trips
+)
+SELECT t.extract_key, w.week_start, w.week_end, count(*) AS lines,
+  CASE WHEN w.week_start IS NOT NULL AND w.week_end IS NOT NULL
+       THEN count(*) FILTER (WHERE CAST(t.start_date AS DATE) < w.week_start) END AS late,
+  CASE WHEN w.week_start IS NOT NULL AND w.week_end IS NOT NULL
+       THEN count(*) FILTER (WHERE CAST(t.start_date AS DATE) > w.week_end) END AS after
+FROM trips t JOIN weeks w USING (extract_key)
+GROUP BY 1, 2, 3
+"""
+
+STATION_ID_NAME_CONFLICTS_SQL = TYPED_TRIPS + r"""
+, sightings AS (
+  SELECT startstation_id AS station_id, startstation_name AS name FROM trips
+  UNION ALL SELECT endstation_id, endstation_name FROM trips
+), keyed AS (
+  SELECT DISTINCT lower(trim(regexp_replace(name, '\s+', ' ', 'g'))) AS name_key, station_id
+  FROM sightings WHERE station_id IS NOT NULL AND name IS NOT NULL
+)
+SELECT name_key, count(*) AS station_ids, to_json(list(station_id ORDER BY station_id))::VARCHAR AS ids
+FROM keyed GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DUPLICATE_EXTRACT_COPIES_SQL = """
+WITH per_line AS (
+  SELECT extract_key,
+         to_json(struct_pack(rental_id, duration, bike_id, end_date, endstation_id, endstation_name,
+                             start_date, startstation_id, startstation_name, n := count(*)))::VARCHAR AS j,
+         count(*) AS n
+  FROM trip_lines
+  GROUP BY extract_key, rental_id, duration, bike_id, end_date, endstation_id, endstation_name,
+           start_date, startstation_id, startstation_name
+), files AS (
+  SELECT extract_key, sum(n) AS lines, list(j ORDER BY j) AS content FROM per_line GROUP BY extract_key
+)
+SELECT a.extract_key AS key_a, b.extract_key AS key_b, CAST(a.lines AS BIGINT) AS lines
+FROM files a JOIN files b ON a.extract_key < b.extract_key AND a.content = b.content
+"""
