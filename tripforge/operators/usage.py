@@ -80,6 +80,7 @@ def usage_by_start_station(trips: DataFrame) -> DataFrame:
 
 
 def start_station_trips(trips: DataFrame) -> DataFrame:
+    """Trips per non-NULL start station id."""
     return (
         trips.where(_c(START_STATION_ID).isNotNull())
         .groupBy(_c(START_STATION_ID).alias("station_id"))

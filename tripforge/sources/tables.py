@@ -12,6 +12,7 @@ from tripforge.schema import HEADER, from_snake, snake_name
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of one table of the folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
