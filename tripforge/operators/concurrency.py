@@ -7,8 +7,9 @@ t and one that starts at t never counted together. The running sum is
 computed in two steps so no task sees more than one hour of instants:
 
 1. within each hour, a running sum ordered by time (a window per hour);
-2. the hour's starting level: the total of all earlier hours, from a small
-   table with one row per hour that holds events.
+2. the hour's starting level: the totals of all earlier days (a running sum
+   over a table with one row per day) plus the day's earlier hours (a window
+   per day over at most 24 rows).
 
 A zero event at every midnight between the first and the last event makes
 every day hold at least one event, so the level during a day with no starts
@@ -63,9 +64,15 @@ def concurrent_rentals_peak(trips: DataFrame) -> DataFrame:
     )
     local = instants.withColumn("local_level", F.sum("delta").over(in_hour))
 
-    hours = instants.groupBy("hour").agg(F.sum("delta").alias("net"))
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = hours.select("hour", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("offset"))
+    # Level at the start of each hour: earlier days' totals plus the day's earlier hours.
+    hours = instants.groupBy("hour").agg(F.sum("delta").alias("net")).withColumn("day", F.to_date("hour"))
+    days = hours.groupBy("day").agg(F.sum("net").alias("day_net"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = days.select("day", F.coalesce(F.sum("day_net").over(earlier_days), F.lit(0)).alias("day_offset"))
+    earlier_hours = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hours.withColumn("in_day", F.coalesce(F.sum("net").over(earlier_hours), F.lit(0))).join(
+        day_offsets, "day"
+    ).select("hour", (F.col("day_offset") + F.col("in_day")).alias("offset"))
 
     levels = local.join(offsets, "hour").select(
         F.to_date("ts").alias("day"), (F.col("offset") + F.col("local_level")).alias("level")
