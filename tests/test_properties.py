@@ -92,3 +92,57 @@ def test_dates_follow_the_rule(spark, values):
     rows = df.select("s", parse_day_first(F.col("s")).alias("t")).collect()
     for r in rows:
         assert r["t"] == python_day_first(r["s"]), r["s"]
+
+
+def python_suffix(key):
+    base = key.rsplit("/", 1)[-1]
+    dot = base.rfind(".")
+    return base[dot:] if dot > 0 else ""
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="ab./ xC", max_size=12), min_size=1, max_size=100))
+def test_suffix_and_base_name_follow_the_rule(spark, keys):
+    from tripforge.functions.strings import base_name, last_suffix
+
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    for r in df.select("key", base_name("key").alias("b"), last_suffix("key").alias("s")).collect():
+        assert r["b"] == r["key"].rsplit("/", 1)[-1], r["key"]
+        assert r["s"] == python_suffix(r["key"]), r["key"]
+
+
+def python_peaks(spans):
+    days = set()
+    for s, e in spans:
+        d = s.date()
+        while dt.datetime.combine(d, dt.time()) < e:
+            days.add(d)
+            d += dt.timedelta(days=1)
+    out = {}
+    for d in days:
+        lo = dt.datetime.combine(d, dt.time())
+        hi = lo + dt.timedelta(days=1)
+        instants = {lo} | {s for s, _ in spans if lo <= s < hi} | {e for _, e in spans if lo <= e < hi}
+        peak = max(sum(1 for s, e in spans if s <= t < e) for t in instants)
+        if peak:
+            out[d] = peak
+    return out
+
+
+trip_span = st.builds(
+    lambda start, minutes: (dt.datetime(2020, 1, 1) + dt.timedelta(minutes=start), minutes),
+    st.integers(0, 4 * 24 * 60),
+    st.integers(-30, 3 * 24 * 60),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(trip_span, min_size=1, max_size=40))
+def test_peak_concurrency_matches_sweep_by_hand(spark, spans):
+    from tripforge.operators.concurrency import concurrent_rentals_peak
+    from tripforge.schema import TRIP_SCHEMA
+
+    rows = [(i, 1.0, 1, s + dt.timedelta(minutes=m), 1, "A", s, 1, "A") for i, (s, m) in enumerate(spans)]
+    got = {r["day"]: r["peak"] for r in concurrent_rentals_peak(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
+    valid = [(r[6], r[3]) for r in rows if r[3] > r[6]]
+    assert got == python_peaks(valid)
