@@ -146,3 +146,27 @@ def test_peak_concurrency_matches_sweep_by_hand(spark, spans):
     got = {r["day"]: r["peak"] for r in concurrent_rentals_peak(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
     valid = [(r[6], r[3]) for r in rows if r[3] > r[6]]
     assert got == python_peaks(valid)
+
+
+def python_included(path, rules):
+    decision = True
+    for action, pattern in rules:
+        regex = "".join(".*" if c == "*" else "." if c == "?" else re.escape(c) for c in pattern)
+        if re.fullmatch(regex, path, flags=re.S):
+            decision = action == "include"
+    return decision
+
+
+glob_rule = st.tuples(
+    st.sampled_from(["include", "exclude"]), st.text(alphabet="ab*?./", min_size=1, max_size=6)
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet="ab./", max_size=8), min_size=1, max_size=40), st.lists(glob_rule, max_size=4))
+def test_glob_rules_last_match_wins(spark, paths, rules):
+    from tripforge.operators.manifest import glob_decision
+
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    for r in df.select("p", glob_decision(F.col("p"), rules).alias("keep")).collect():
+        assert r["keep"] == python_included(r["p"], rules), (r["p"], rules)
