@@ -1,10 +1,17 @@
 """Daily hire forecast per start station, for rebalancing plans.
 
 The model is a seasonal average: the forecast for a station on a future day
-is the mean number of hires on the same weekday over the last `weeks` weeks
-of history, with days without hires counted as zero. It is built from one
-aggregation to (station, day) counts and one to (station, weekday) means, so
-the work is two shuffles of small aggregates whatever the number of trips.
+is the mean number of hires on the same weekday over the operating days of
+the last `weeks` weeks of history, with a station's days without hires
+counted as zero. An operating day is one on which the whole system recorded
+at least `min_activity` times the hires of the busiest day in the window, so
+days covered only by a few stray late lines (history that arrives in weekly
+extracts with gaps) do not pull the averages towards zero.
+
+It is built from one aggregation to (station, day) counts, a per-day table
+of the window (at most `weeks * 7` rows) and one aggregation to (station,
+weekday) sums, so the work is a few shuffles of small aggregates whatever
+the number of trips.
 """
 
 from __future__ import annotations
@@ -19,6 +26,10 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _iso_weekday(day: Column) -> Column:
+    return (F.dayofweek(day) + 5) % 7 + 1
+
+
 def daily_station_hires(trips: DataFrame) -> DataFrame:
     """Hires per (station_id, day); only days with hires appear."""
     return (
@@ -28,21 +39,34 @@ def daily_station_hires(trips: DataFrame) -> DataFrame:
     )
 
 
-def station_demand_forecast(trips: DataFrame, horizon_days: int = 7, weeks: int = 4) -> DataFrame:
+def station_demand_forecast(
+    trips: DataFrame, horizon_days: int = 7, weeks: int = 4, min_activity: float = 0.1
+) -> DataFrame:
     """Forecast hires for each active station on each of the next `horizon_days` days.
 
     History ends at the last hire date in the data. A station is active when
     it has a hire in the last `weeks` weeks. Returns station_id, day, weekday
-    (1 Monday .. 7 Sunday), forecast (mean hires on that weekday over the
-    window) and history_days (days of that weekday in the window, always `weeks`).
+    (1 Monday .. 7 Sunday), forecast (mean hires on the operating days of
+    that weekday in the window; 0 when there are none) and history_days (how
+    many operating days the mean is over).
     """
     daily = daily_station_hires(trips)
     # One value for the whole data set, planned as a scalar subquery.
     last_day = daily.agg(F.max("day")).scalar()
     recent = daily.where(F.col("day") > F.date_sub(last_day, weeks * 7))
-    means = recent.groupBy("station_id", _iso_weekday(F.col("day")).alias("weekday")).agg(
-        (F.sum("hires") / F.lit(weeks)).alias("forecast")
+
+    system = recent.groupBy("day").agg(F.sum("hires").alias("total"))
+    busiest = system.agg(F.max("total")).scalar()
+    operating = system.where(F.col("total") >= F.lit(min_activity) * busiest).select(
+        "day", _iso_weekday(F.col("day")).alias("weekday")
     )
+    history = operating.groupBy("weekday").agg(F.count(F.lit(1)).alias("history_days"))
+    sums = (
+        recent.join(operating, "day")
+        .groupBy("station_id", "weekday")
+        .agg(F.sum("hires").alias("hires"))
+    )
+
     future = (
         recent.select("station_id")
         .distinct()
@@ -50,14 +74,14 @@ def station_demand_forecast(trips: DataFrame, horizon_days: int = 7, weeks: int
         .select("station_id", F.date_add(last_day, F.col("ahead")).alias("day"))
         .withColumn("weekday", _iso_weekday(F.col("day")))
     )
-    return future.join(means, ["station_id", "weekday"], "left").select(
+    with_history = future.join(history, "weekday", "left").join(sums, ["station_id", "weekday"], "left")
+    days_seen = F.coalesce(F.col("history_days"), F.lit(0))
+    return with_history.select(
         "station_id",
         "day",
         "weekday",
-        F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
-        F.lit(weeks).alias("history_days"),
+        F.when(days_seen > 0, F.coalesce(F.col("hires"), F.lit(0)) / days_seen)
+        .otherwise(F.lit(0.0))
+        .alias("forecast"),
+        days_seen.cast("int").alias("history_days"),
     )
-
-
-def _iso_weekday(day: Column) -> Column:
-    return (F.dayofweek(day) + 5) % 7 + 1
