@@ -282,3 +282,19 @@ def test_staged_columns_describe_accepted_files(spark, scratch):
     cols = {r["column_name"]: (r["order_id"], r["files"]) for r in tables.staged_columns(status).collect()}
     assert cols["Rental Id"] == (0, 2) and cols["Note"] == (9, 1)
     assert spark.table(tables.STAGE_VIEW).count() == 8 and table.count() == 8
+
+
+def test_backlog_in_small_batches_gives_every_line_once(spark, scratch):
+    run = _run(scratch, "stream-batches")
+    arrivals = os.path.join(run, "in")
+    os.makedirs(arrivals)
+    for i in range(3):
+        _extract(arrivals, f"{i}.csv", [(str(i), "60", "7", "01/01/2016 10:01", "1", "X", "01/01/2016 10:00", "2", "Y")] * (i + 1))
+    out = ingest.incremental_ingest(
+        spark, arrivals, os.path.join(run, "out"), os.path.join(run, "ckpt"), max_files_per_trigger=1
+    )
+    assert sorted(r["Rental Id"] for r in out.collect()) == [0, 1, 1, 2, 2, 2]
+    monthly = ingest.streaming_monthly_usage(
+        spark, arrivals, os.path.join(run, "m"), os.path.join(run, "mc"), max_files_per_trigger=1
+    )
+    assert [(r["month"], r["trips"]) for r in monthly.collect()] == [(dt.date(2016, 1, 1), 6)]

@@ -19,6 +19,10 @@ from tripforge.schema import DURATION, RAW_SCHEMA, START_DATE, TRIP_SCHEMA, asse
 from tripforge.sources.csv import CSV_OPTIONS
 
 
+# Extract files taken per micro-batch when catching up on a backlog.
+DEFAULT_FILES_PER_BATCH = 100
+
+
 def stream_extracts(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of raw extract lines, with the fixed raw schema (no inference)."""
     reader = (
@@ -38,15 +42,20 @@ def incremental_ingest(
     output_dir: str,
     checkpoint_dir: str,
     date_parser: DateParser | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Type every newly arrived extract file once and append it to the Parquet sink.
 
-    Runs until the files available now are processed, then stops. The output
-    folder must be separate from the batch rebuild's, because the file sink
-    keeps its own commit log in it. Returns a read of the sink.
+    Runs until the files available now are processed, then stops. A large
+    backlog is taken in micro-batches of at most `max_files_per_trigger`
+    files, each committed to the checkpoint, so a failure repeats one batch
+    at most. The output folder must be separate from the batch rebuild's,
+    because the file sink keeps its own commit log in it. Returns a read of
+    the sink.
     """
     session.prepare(spark)
-    typed = assert_schema(type_trips(stream_extracts(spark, input_dir), date_parser=date_parser), TRIP_SCHEMA)
+    raw = stream_extracts(spark, input_dir, max_files_per_trigger)
+    typed = assert_schema(type_trips(raw, date_parser=date_parser), TRIP_SCHEMA)
     query = (
         typed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -60,7 +69,13 @@ def incremental_ingest(
     return spark.read.schema(TRIP_SCHEMA).parquet(output_dir)
 
 
-def streaming_monthly_usage(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
+def streaming_monthly_usage(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
+) -> DataFrame:
     """Keep trips and riding time per month of hire up to date as extract files arrive.
 
     The running aggregate lives in the state store of the checkpoint; after
@@ -69,7 +84,7 @@ def streaming_monthly_usage(spark: SparkSession, input_dir: str, output_dir: str
     count in their own month. Returns a read of the output.
     """
     session.prepare(spark)
-    trips = type_trips(stream_extracts(spark, input_dir))
+    trips = type_trips(stream_extracts(spark, input_dir, max_files_per_trigger))
     monthly = (
         trips.where(F.col(f"`{START_DATE}`").isNotNull())
         .groupBy(F.trunc(F.col(f"`{START_DATE}`"), "month").alias("month"))
