@@ -507,3 +507,22 @@ WITH per_line AS (
 SELECT a.extract_key AS key_a, b.extract_key AS key_b, CAST(a.lines AS BIGINT) AS lines
 FROM files a JOIN files b ON a.extract_key < b.extract_key AND a.content = b.content
 """
+
+BIKE_RELOCATION_GAPS_SQL = TYPED_TRIPS + f"""
+, distinct_trips AS (
+  SELECT DISTINCT {TRIP_COLUMNS} FROM trips WHERE bike_id IS NOT NULL AND start_date IS NOT NULL
+), ordered AS (
+  SELECT *,
+    lag(endstation_id) OVER w AS prev_end_station,
+    lag(rental_id) OVER w AS prev_rental,
+    lag(end_date) OVER w AS prev_end
+  FROM distinct_trips
+  WINDOW w AS (PARTITION BY bike_id ORDER BY start_date NULLS LAST, rental_id NULLS LAST, duration NULLS LAST,
+               bike_id NULLS LAST, end_date NULLS LAST, endstation_id NULLS LAST, endstation_name NULLS LAST,
+               startstation_id NULLS LAST, startstation_name NULLS LAST)
+)
+SELECT bike_id, prev_rental AS prev_rental_id, rental_id AS next_rental_id, prev_end_station AS from_station,
+       startstation_id AS to_station, prev_end AS moved_after, start_date AS moved_before
+FROM ordered
+WHERE prev_end_station IS NOT NULL AND startstation_id IS NOT NULL AND prev_end_station <> startstation_id
+"""
