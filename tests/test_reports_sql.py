@@ -47,6 +47,7 @@ CASES = [
     (reports.station_id_name_conflicts, sql.STATION_ID_NAME_CONFLICTS_SQL),
     (reports.duplicate_extract_copies, sql.DUPLICATE_EXTRACT_COPIES_SQL),
     (reports.bike_relocation_gaps, sql.BIKE_RELOCATION_GAPS_SQL),
+    (reports.concurrent_rentals_peak, sql.CONCURRENT_RENTALS_PEAK_SQL),
     (reports.filter_suffix, sql.FILTER_SUFFIX_SQL),
     (reports.normalize_name_report, sql.NORMALIZE_NAME_SQL),
     (reports.path_parts, sql.PATH_PARTS_SQL),

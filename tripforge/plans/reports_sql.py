@@ -526,3 +526,23 @@ SELECT bike_id, prev_rental AS prev_rental_id, rental_id AS next_rental_id, prev
 FROM ordered
 WHERE prev_end_station IS NOT NULL AND startstation_id IS NOT NULL AND prev_end_station <> startstation_id
 """
+
+CONCURRENT_RENTALS_PEAK_SQL = TYPED_TRIPS + f"""
+, spans AS (
+  SELECT DISTINCT {TRIP_COLUMNS} FROM trips
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date > start_date
+), events AS (
+  SELECT start_date AS ts, 1 AS delta FROM spans
+  UNION ALL SELECT end_date, -1 FROM spans
+), bounds AS (
+  SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM events
+), marks AS (
+  SELECT unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS ts, 0 AS delta
+  FROM bounds
+), instants AS (
+  SELECT ts, sum(delta) AS delta FROM (SELECT * FROM events UNION ALL SELECT * FROM marks) GROUP BY ts
+), levels AS (
+  SELECT ts, sum(delta) OVER (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM instants
+)
+SELECT CAST(ts AS DATE) AS day, CAST(max(level) AS BIGINT) AS peak FROM levels GROUP BY 1 HAVING max(level) > 0
+"""
