@@ -28,8 +28,9 @@ VOCABULARY, SHARED_IDS = 8192, 1024
 CLASSES, EMBEDDING, HIDDEN = 64, 16, 32
 #: Places of the context, relative to the predicted word.
 WINDOW = (-2, -1, 1, 2)
-#: Share of all words that a round trains on, number of rounds, examples of a step and its size.
-TRAINED_SHARE, ROUNDS, STEP, RATE = 0.04, 2, 256, 0.3
+#: Share of all words that a round trains on, number of rounds, examples of a step and its size;
+#: embeddings take longer steps, as each is part of few examples.
+TRAINED_SHARE, ROUNDS, STEP, RATE, EMBEDDING_RATE = 0.04, 2, 256, 1.0, 16
 #: Models that one task adds up.
 FAN_IN = 32
 
@@ -87,7 +88,7 @@ class WindowNetwork:
         error[np.arange(len(targets)), targets] -= 1
         error *= RATE / len(targets)
         back = (error @ second.T) * (1 - hidden**2)
-        to_inputs = (back @ first.T).reshape(-1, EMBEDDING)
+        to_inputs = (back @ first.T).reshape(-1, EMBEDDING) * EMBEDDING_RATE
         second -= hidden.T @ error
         second_bias -= error.sum(0)
         first -= inputs.T @ back
