@@ -10,7 +10,8 @@ survivors are verified on their full sets of shingles.
 Candidates come in two passes, so that a large group of near copies never turns
 into all its pairs: first each class of a band meets only the first class
 there. Then only classes of one band that are still in different components
-meet each other, in blocks of bounded size.
+meet each other, in blocks of bounded size, and every link found there joins
+two components, so that further pairs of the two need no comparison.
 """
 
 from __future__ import annotations
@@ -107,16 +108,28 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 
 def _band_keys(classes: DataFrame) -> DataFrame:
-    """(class, band): a row for each band of each signature."""
+    """(class, number, band): a row for each band of each signature."""
     width = 4 * ROWS
-    keys = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
-    return classes.select("class", F.explode(F.array(*keys)).alias("band"))
+    keys = [F.struct(F.lit(i).alias("number"), F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)).alias("band")) for i in range(BANDS)]
+    return classes.select("class", F.explode(F.array(*keys)).alias("b")).select("class", "b.*")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def _shingle_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(class, signature, shingles) of the wanted classes, read from one text of each."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text).view(np.int64) for text in as_bytes(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column("class"), batch.column("signature"), pa.array(found, pa.list_(pa.int64()))], names=["class", "signature", "shingles"])
+
+    keys = classes.join(wanted, "class", "left_semi").select("class", "signature", "row_key")
+    texts = docs.select(row_key().alias("row_key"), "text").join(keys, "row_key").dropDuplicates(["class"])
+    return texts.select("class", "signature", "text").mapInArrow(sets, "class binary, signature binary, shingles array<long>")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough, after the signatures have been compared."""
-    side = lambda name: classes.select(
-        F.col("class").alias(name), F.col("signature").alias(f"{name}_signature"), F.col("n_shingles").alias(f"{name}_n"))
+    side = lambda name: sets.select(F.col("class").alias(name), F.col("signature").alias(f"{name}_signature"), F.size("shingles").alias(f"{name}_n"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,46 +139,50 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
 
     close = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * THRESHOLD
     joined = pairs.join(side("a"), "a").join(side("b"), "b").where(close)
-    survivors = written(joined.select("a", "b", "a_signature", "b_signature").mapInArrow(compare, "a binary, b binary"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(text).view(np.int64) for text in as_bytes(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(found, pa.list_(pa.int64()))], names=["class", "shingles"])
-
-    involved = survivors.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    keys = classes.join(involved, "class", "left_semi").select("class", "row_key")
-    texts = docs.select(row_key().alias("row_key"), "text").join(keys, "row_key").dropDuplicates(["class"])
-    shingled = written(texts.select("class", "text").mapInArrow(sets, "class binary, shingles array<long>"))
-    full = lambda name: shingled.select(F.col("class").alias(name), F.col("shingles").alias(f"{name}_set"))
+    survivors = joined.select("a", "b", "a_signature", "b_signature").mapInArrow(compare, "a binary, b binary")
+    full = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = survivors.join(full("a"), "a").join(full("b"), "b").withColumn("common", F.size(F.array_intersect("a_set", "b_set")))
     union = F.size("a_set") + F.size("b_set") - F.col("common")
-    return written(both.where(100 * F.col("common") >= THRESHOLD * union).select("a", "b"))
-
-
-def _across_components(bands: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Plausible pairs of classes that share a band but no component, found block by block."""
-    labelled = bands.join(components, F.col("class") == F.col("node"), "left").select("band", "class", F.coalesce("component", "class").alias("component"))
+    return both.where(100 * F.col("common") >= THRESHOLD * union).select("a", "b")
+
+
+def _similar(left: np.ndarray, right: np.ndarray) -> bool:
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= THRESHOLD * (len(left) + len(right) - common)
+
+
+def _link_blocks(key: tuple, group: pa.Table) -> pa.Table:
+    """Links between the components of two blocks of a band; each link found joins its components at once."""
+    i, j, number = (key[k].as_py() for k in (1, 2, 3))
+    own, classes = group["own"].to_numpy(), group["class"].to_pylist()
+    component = np.unique(np.array(group["component"].to_pylist(), object), return_inverse=True)[1]
+    signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), "<u4").reshape(-1, HASHES)
+    bands = signatures.reshape(-1, BANDS, ROWS)
+    shingles = group["shingles"].combine_chunks()
+    full = lambda row: shingles[row].values.to_numpy()
+    links = []
+    for row in np.flatnonzero(own == i):
+        others = np.flatnonzero((own == j) & (component != component[row]))
+        others = others[plausible(signatures[np.full(len(others), row)], signatures[others])]
+        # A pair that also shares an earlier band is compared there.
+        others = others[~(bands[others, :number] == bands[row, :number]).all(2).any(1)]
+        for other in others:
+            if component[other] != component[row] and _similar(full(row), full(other)):
+                links.append((classes[row], classes[other]))
+                component[component == component[other]] = component[row]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+
+def _across_components(bands: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Links between classes that share a band but no component yet."""
+    labelled = bands.join(components, F.col("class") == F.col("node"), "left").select("number", "band", "class", F.coalesce("component", "class").alias("component"))
     mixed_bands = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = labelled.join(mixed_bands.select("band", "n"), "band").join(classes.select("class", "signature"), "class")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    members = members.withColumns({"blocks": blocks, "own": own}).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("band", "class", "component", "signature", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
-    def pair(key: tuple, group: pa.Table) -> pa.Table:
-        i, j = key[1].as_py(), key[2].as_py()
-        own, classes = group["own"].to_numpy(), np.array(group["class"].to_pylist(), object)
-        component = np.unique(np.array(group["component"].to_pylist(), object), return_inverse=True)[1]
-        signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), "<u4").reshape(-1, HASHES)
-        found: set[tuple[bytes, bytes]] = set()
-        for row in np.flatnonzero(own == i):
-            others = np.flatnonzero((own == j) & (component != component[row]))
-            for other in others[plausible(signatures[np.full(len(others), row)], signatures[others])]:
-                found.add((min(classes[row], classes[other]), max(classes[row], classes[other])))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
-
-    return members.groupBy("band", "i", "j").applyInArrow(pair, "a binary, b binary").distinct()
+    members = labelled.join(mixed_bands.select("band", "n"), "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    members = members.withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(sets, "class")
+    members = members.select(
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "own", "class", "component", "signature", "shingles")
+    return members.groupBy("band", "i", "j", "number").applyInArrow(_link_blocks, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -183,14 +200,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("class", "first_id", "one.*"))
     shared = _band_keys(classes)
     first = shared.groupBy("band").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1")
-    bands = written(shared.join(first.select("band", "a"), "band").select("band", "class", "a"))
-    to_first = bands.where("a != class").select("a", F.col("class").alias("b")).distinct()
-    links = _verified(to_first, classes, docs)
-    components = written(connected_components(links))
-    more = written(_across_components(bands.select("band", "class"), classes, components))
-    if more.take(1):
-        links = links.unionByName(_verified(more, classes, docs))
-        components = written(connected_components(links))
+    bands = written(shared.join(first.select("band", "a"), "band").select("number", "band", "class", "a"))
+    sets = written(_shingle_sets(bands.select("class").distinct(), classes, docs))
+    links = written(_verified(bands.where("a != class").select("a", F.col("class").alias("b")).distinct(), sets))
+    more = written(_across_components(bands, sets, connected_components(links)))
+    components = connected_components(links.unionByName(more))
     ids = classes.select("class", "first_id").join(components, F.col("class") == F.col("node"), "left")
     ids = ids.select("class", "first_id", F.coalesce("component", "class").alias("component"))
     least = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
