@@ -152,7 +152,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     source is null form groups of their own. With no passing document to learn
     from, the fixed limits alone decide. Repeated rows get the same verdict.
     """
-    stats = written(_pooled(text_statistics(docs)))
+    stats = written(_pooled(written(text_statistics(docs))))
     vectors = stats.withColumns(_vector())
     estimate = _estimates(vectors.where("not base_failed"))
     judged = vectors.join(estimate, "pool", "left").withColumn("distance", _distance())

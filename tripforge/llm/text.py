@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
+from unicodedata import normalize
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ BLANKS = r"\x20\x09-\x0D"
 #: Words longer than this are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 100
 #: Distinct words a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _ASCII_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -64,6 +65,7 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
         self._byte_names = _byte_names()
 
     def encode(self, text: bytes) -> bytes:
@@ -84,13 +86,13 @@ class WordTokenizer:
 
     def _encode_word(self, word: str) -> bytes:
         core = word.rstrip(_ASCII_MARKS)
-        if not core.isalpha():
+        # A capital sigma has two small forms, which only the tokenizer tells apart as it was trained.
+        if not core.isalpha() or "Σ" in core:
             return _pack(self._tokenizer.encode(word, add_special_tokens=False).ids)
         # Letters end a piece wherever an ASCII mark follows, so both sides stand alone.
-        name = self._tokenizer.normalizer.normalize_str(core).encode().decode("latin-1").translate(self._byte_names)
-        ids = _pack([token.id for token in self._tokenizer.model.tokenize(name)])
-        marks = word[len(core):]
-        return ids + self._marks(marks) if marks else ids
+        name = core.lower() if core.isascii() else normalize("NFC", core).lower().encode().decode("latin-1").translate(self._byte_names)
+        ids = _pack([token.id for token in self._merge(name)])
+        return ids + self._marks(word[len(core):]) if len(core) < len(word) else ids
 
     def _marks(self, marks: str) -> bytes:
         key = marks.encode()
@@ -106,7 +108,7 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 
 def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _byte_names() -> dict[int, str]:
