@@ -2,6 +2,7 @@
 workbooks and streaming arrivals."""
 
 import datetime as dt
+import gzip
 import io
 import os
 import uuid
@@ -81,10 +82,7 @@ def test_sync_plan_and_second_sync_copies_nothing(spark, scratch):
     copied = sync_files(spark, source, dest, src, dst, os.path.join(run, "r1"))
     assert {r["key"]: r["reason"] for r in copied.collect()} == plan
     assert os.path.exists(os.path.join(dst, "local.csv"))
-    # The copy keeps the source time, so a second sync plans nothing.
-    for key in ("new.csv", "newer.csv", "resized.csv"):
-        st = os.stat(os.path.join(src, key))
-        os.utime(os.path.join(dst, key), (st.st_mtime, st.st_mtime))
+    # A copy is newer than its source, so a second sync plans nothing.
     again = sync_files(spark, list_files(spark, src), list_files(spark, dst), src, dst, os.path.join(run, "r2"))
     assert again.count() == 0
 
@@ -298,3 +296,76 @@ def test_backlog_in_small_batches_gives_every_line_once(spark, scratch):
         spark, arrivals, os.path.join(run, "m"), os.path.join(run, "mc"), max_files_per_trigger=1
     )
     assert [(r["month"], r["trips"]) for r in monthly.collect()] == [(dt.date(2016, 1, 1), 6)]
+
+
+def test_listing_keeps_hidden_names(spark, scratch):
+    root = _run(scratch, "hidden")
+    for key in ("u/_x.csv", "u/.y.csv", "u/sub/z.csv", "v/other.csv"):
+        _file(os.path.join(root, key), b"1")
+    assert {r["key"] for r in list_files(spark, root, "u/").collect()} == {"u/_x.csv", "u/.y.csv", "u/sub/z.csv"}
+
+
+def test_a_failed_copy_fails_the_job(spark, scratch):
+    run = _run(scratch, "failed")
+    objects = spark.createDataFrame([("absent.csv",)], "key string")
+    with pytest.raises(Exception, match="absent.csv"):
+        copy_files(spark, objects, run, os.path.join(run, "to"), os.path.join(run, "result"))
+
+
+def test_compressed_files_are_copied_as_they_are(spark, scratch):
+    run = _run(scratch, "packed")
+    _file(os.path.join(run, "from", "a.csv.gz"), gzip.compress(b"a,b"))
+    objects = spark.createDataFrame([("a.csv.gz",)], "key string")
+    copied = copy_files(spark, objects, os.path.join(run, "from"), os.path.join(run, "to"), os.path.join(run, "result"))
+    assert copied.first()["bytes"] == len(gzip.compress(b"a,b"))
+
+
+def test_locations_of_object_stores():
+    from tripforge.sources.locations import file_system
+
+    filesystem, path = file_system("s3a://bucket/folder/a.csv?region=eu-west-1")
+    assert (filesystem.type_name, path) == ("s3", "bucket/folder/a.csv")
+    assert file_system("file:/data/a b[1].csv")[1] == "/data/a b[1].csv"
+
+
+def test_old_and_nested_extracts_are_ingested(spark, scratch):
+    run = _run(scratch, "ages")
+    line = ",".join(HEADER) + "\n1,60,7,03/02/2015 07:10,2,B,03/02/2015 07:05,1,A\n"
+    for name, age in (("new.csv", 0), ("old.csv", 30), ("deeper/nested.csv", 60)):
+        _file(os.path.join(run, "in", name), line.encode(), T.now() - dt.timedelta(days=age))
+    once = {"max_files_per_trigger": 1}
+    out = ingest.incremental_ingest(spark, os.path.join(run, "in"), os.path.join(run, "out"), os.path.join(run, "log"), **once)
+    assert out.count() == 3
+
+
+def test_monthly_usage_before_any_file(spark, scratch):
+    run = _run(scratch, "nothing")
+    os.makedirs(os.path.join(run, "in"))
+    out = ingest.streaming_monthly_usage(spark, os.path.join(run, "in"), os.path.join(run, "out"), os.path.join(run, "log"))
+    assert out.count() == 0 and out.columns == ["month", "trips", "total_duration"]
+
+
+def test_table_load_survives_odd_files(spark, scratch):
+    run = _run(scratch, "odd-files")
+    files = {
+        "good": pa.table({"Rental Id": pa.array([1], pa.int32())}),
+        "twice": pa.table({"Bike Id": pa.array([2], pa.int32()), "bike id": pa.array([3], pa.int32())}),
+        "nanoseconds": pa.table({"Start Date": pa.array([1], pa.timestamp("ns", tz="UTC"))}),
+        "extra": pa.table({"Rental Id": pa.array([4], pa.int32()), "odd": pa.array([1], pa.time64("ns"))}),
+        "hexadecimal": pa.table({"Bike Id": ["0x10"]}),
+    }
+    for name, table in files.items():
+        pq.write_table(table, os.path.join(run, f"{name}.parquet"), version="2.6")
+    listed = spark.createDataFrame([(name, os.path.join(run, f"{name}.parquet")) for name in files], "key string, path string")
+    status, table = tables.load_serving_table(spark, listed, os.path.join(run, "status"), os.path.join(run, "table"), "odd_files_table")
+    found = {r["key"]: r["status"] for r in status.collect()}
+    assert found == {"good": "loaded", "twice": "loaded", "nanoseconds": "skipped", "extra": "loaded", "hexadecimal": "skipped"}
+    assert {(r["Rental Id"], r["Bike Id"]) for r in table.collect()} == {(1, None), (None, 2), (4, None)}
+
+
+def test_required_columns_do_not_match_the_contract(spark, scratch):
+    run = _run(scratch, "required")
+    fields = [pa.field(h, pa.int32(), nullable=False) for h in HEADER[:1]]
+    pq.write_table(pa.table([pa.array([1], pa.int32())], schema=pa.schema(fields)), os.path.join(run, "a.parquet"))
+    listed = spark.createDataFrame([("a", os.path.join(run, "a.parquet"))], "key string, path string")
+    assert "nullable False" in validate_files(spark, listed).first()["schema_difference"]

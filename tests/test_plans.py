@@ -5,6 +5,7 @@ import os
 import uuid
 
 from tripforge.operators.filters import filter_date_range, filter_year
+from tripforge.plans import reports
 from tripforge.plans.conversion import partitioned_trip_export, typed_extracts
 from tripforge.schema import HEADER
 from tripforge.sinks import write_parquet_replacing
@@ -50,3 +51,9 @@ def test_conversion_has_no_python_stage(spark, scratch):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_station_names_reach_the_scan(spark, sf0001):
+    plan = reports.usage_dashboard(spark, sf0001, stations_list=["A", "B"])._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("In(startstation_name" in line for line in pushed)

@@ -131,9 +131,11 @@ def test_trial_conversion_nulls_unpadded_times(spark, scratch):
 def test_mismatched_header_fails(spark, scratch, header):
     run = os.path.join(scratch, f"bad-{uuid.uuid4().hex}")
     _write(os.path.join(run, "raw"), "a.csv", FIXTURE_CSV)
+    before = csv_to_parquet(spark, os.path.join(run, "raw"), os.path.join(run, "typed")).count()
     _write(os.path.join(run, "raw"), "b.csv", header + "\n1,2,3,4,5,6,7,8,9\n")
     with pytest.raises(Exception):
         csv_to_parquet(spark, os.path.join(run, "raw"), os.path.join(run, "typed")).count()
+    assert spark.read.parquet(os.path.join(run, "typed")).count() == before > 0
 
 
 def test_schema_check_names_the_difference(spark):

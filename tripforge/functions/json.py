@@ -26,8 +26,3 @@ def ordered_array_json(df: DataFrame, order_by: str, column: str = "template") -
     obj = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     pairs = F.array_sort(F.collect_list(F.struct(F.col(f"`{order_by}`").alias("k"), obj.alias("v"))))
     return df.agg(F.to_json(F.transform(pairs, lambda p: p["v"])).alias(column))
-
-
-def json_int_array(c: Column) -> Column:
-    """JSON text of an integer array."""
-    return F.to_json(c)

@@ -3,10 +3,9 @@
 The model is a seasonal average: the forecast for a station on a future day
 is the mean number of hires on the same weekday over the operating days of
 the last `weeks` weeks of history, with a station's days without hires
-counted as zero. An operating day is one on which the whole system recorded
-at least `min_activity` times the hires of the busiest day in the window, so
-days covered only by a few stray late lines (history that arrives in weekly
-extracts with gaps) do not pull the averages towards zero.
+counted as zero. An operating day is one with hires anywhere that, where the
+caller knows them, is among the days the extracts cover. Days seen only
+through a few late lines then do not pull the averages towards zero.
 
 It is built from one aggregation to (station, day) counts, a per-day table
 of the window (at most `weeks * 7` rows) and one aggregation to (station,
@@ -40,7 +39,7 @@ def daily_station_hires(trips: DataFrame) -> DataFrame:
 
 
 def station_demand_forecast(
-    trips: DataFrame, horizon_days: int = 7, weeks: int = 4, min_activity: float = 0.1
+    trips: DataFrame, horizon_days: int = 7, weeks: int = 4, covered: DataFrame | None = None
 ) -> DataFrame:
     """Forecast hires for each active station on each of the next `horizon_days` days.
 
@@ -56,10 +55,9 @@ def station_demand_forecast(
     recent = daily.where(F.col("day") > F.date_sub(last_day, weeks * 7))
 
     system = recent.groupBy("day").agg(F.sum("hires").alias("total"))
-    busiest = system.agg(F.max("total")).scalar()
-    operating = system.where(F.col("total") >= F.lit(min_activity) * busiest).select(
-        "day", _iso_weekday(F.col("day")).alias("weekday")
-    )
+    if covered is not None:
+        system = system.join(covered.select("day").distinct(), "day", "left_semi")
+    operating = system.select("day", _iso_weekday(F.col("day")).alias("weekday"))
     history = operating.groupBy("weekday").agg(F.count(F.lit(1)).alias("history_days"))
     sums = (
         recent.join(operating, "day")

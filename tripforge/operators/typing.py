@@ -87,12 +87,3 @@ def type_trips(
 def fixed_format_dates(c: Column) -> Column:
     """Date parser of the trial conversion: one zero-padded minute format."""
     return parse_fixed(c)
-
-
-def type_trip_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type a table of trip lines whose columns use snake_case names.
-
-    This is the same typing as the CSV conversion; the lines' fields are the
-    cell texts of the extract files.
-    """
-    return type_trips(from_snake(lines), keep=keep)

@@ -44,10 +44,9 @@ from tripforge.sources.workbook import scan_workbooks
 
 
 def _trips(
-    spark: SparkSession, tables_dir: str, keep_key: bool = False, columns: list[str] | None = None
+    spark: SparkSession, tables_dir: str, keep_key: bool = False, columns: list[str] | None = None, start_stations=None
 ) -> DataFrame:
-    session.prepare(spark)
-    return read_typed_trips(spark, tables_dir, keep_key=keep_key, columns=columns)
+    return read_typed_trips(spark, tables_dir, keep_key=keep_key, columns=columns, start_stations=start_stations)
 
 
 def _objects(spark: SparkSession, tables_dir: str, name: str = "source_objects") -> DataFrame:
@@ -77,7 +76,7 @@ def filter_date_range(
 
 def filter_station(spark: SparkSession, tables_dir: str, names=filters.DEFAULT_STATIONS) -> DataFrame:
     """Trips from a list of start station names, matched exactly."""
-    return to_snake(filters.filter_station(_trips(spark, tables_dir, columns=HEADER), names))
+    return to_snake(filters.filter_station(_trips(spark, tables_dir, columns=HEADER, start_stations=names), names))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -178,7 +177,11 @@ def usage_dashboard(
 ) -> DataFrame:
     """The dashboard table: date range, start stations, then date buckets."""
     return usage.usage_dashboard(
-        _trips(spark, tables_dir, columns=[START_DATE, DURATION, START_STATION_NAME]), start, end, unit, stations_list
+        _trips(spark, tables_dir, columns=[START_DATE, DURATION, START_STATION_NAME], start_stations=stations_list),
+        start,
+        end,
+        unit,
+        stations_list,
     )
 
 
@@ -291,7 +294,11 @@ def concurrent_rentals_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast hires per start station for the week after the data ends."""
-    return forecast.station_demand_forecast(_trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE]))
+    week = quality.extract_week(F.col("extract_key"))
+    weeks = read_table(spark, tables_dir, "trip_lines").select("extract_key").distinct().select(*[d.alias(n) for d, n in zip(week, ("a", "b"))])
+    covered = weeks.where("a <= b").select(F.explode(F.sequence("a", "b")).alias("day"))
+    trips = _trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE])
+    return forecast.station_demand_forecast(trips, covered=covered)
 
 
 def station_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,15 +25,18 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def bind_parquet_stage(spark: SparkSession, name: str, location: str | list[str]) -> DataFrame:
+def bind_parquet_stage(
+    spark: SparkSession, name: str, location: str | list[str], schema: StructType | None = None
+) -> DataFrame:
     """Bind (or rebind) `name` to the Parquet data at `location`; no data is copied.
 
-    `location` is a folder, or a list of files.
+    `location` is a folder, or a list of files. For files of different layout,
+    `schema` names the columns to read.
     """
     if isinstance(location, str):
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING parquet OPTIONS (path {_literal(location)})")
     else:
-        spark.read.parquet(*location).createOrReplaceTempView(name)
+        (spark.read if schema is None else spark.read.schema(schema)).parquet(*location).createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -119,9 +122,9 @@ def load_serving_table(
 
     Steps: every file is validated on executors and the status (key, status,
     rows, error) is written once to `status_path`; the stage name is bound to
-    the readable files, without copying; their column list is described from
-    the footers (`staged_columns`); the table is recreated empty from
-    `target`; then every accepted file is loaded by exact column name.
+    the accepted files, without copying; their rows are read by exact column
+    name; then the table is recreated from `target` and filled with them.
+    `staged_columns` describes the columns that the files themselves hold.
     Skipped files add nothing, and a rerun gives the same table.
     """
     session.prepare(spark)
@@ -130,10 +133,19 @@ def load_serving_table(
     # The accepted-file list is metadata, one entry per file, like a file index.
     loaded = status.where(F.col("status") == "loaded").select("path", "columns").collect()
     accepted = [(r["path"], r["columns"]) for r in loaded]
-    if accepted:
-        bind_parquet_stage(spark, stage, [path for path, _cols in accepted])
+    # Names match exactly: a file may hold one name in two spellings.
+    exact = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        if accepted:
+            bind_parquet_stage(spark, stage, [path for path, _cols in accepted], target)
+        loaded_rows = f"{status_path.rstrip('/')}-rows"
+        load_accepted(spark, accepted, target).write.mode("overwrite").parquet(loaded_rows)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", exact)
+    # The old table stands until all rows of the new one are written.
     create_table_from_template(spark, table, target, table_location)
-    load_accepted(spark, accepted, target).write.insertInto(table, overwrite=True)
+    spark.read.schema(target).parquet(loaded_rows).write.insertInto(table, overwrite=True)
     return status, spark.table(table)
 
 

@@ -71,7 +71,6 @@ def snake_name(header_name: str) -> str:
 
 
 SNAKE = [snake_name(name) for name in HEADER]
-TRIP_COLUMNS_SNAKE = SNAKE
 
 
 def to_snake(df: DataFrame) -> DataFrame:
@@ -118,8 +117,8 @@ def schema_difference(actual: StructType, expected: StructType = TRIP_SCHEMA) ->
     return None
 
 
-def named_type_difference(actual: list[tuple[str, str]], expected: StructType = TRIP_SCHEMA) -> str | None:
-    """Like `schema_difference`, for (name, Spark SQL type name) pairs of nullable columns.
+def named_type_difference(actual: list[tuple[str, str, bool]], expected: StructType = TRIP_SCHEMA) -> str | None:
+    """Like `schema_difference`, for (name, Spark SQL type name, nullable) of each column.
 
     Needs no JVM, so it also runs inside Python tasks on executors.
     """
@@ -134,8 +133,8 @@ def named_type_difference(actual: list[tuple[str, str]], expected: StructType =
             return f"position {i}: name `{have[0]}`, expected `{want.name}`"
         if have[1] != want.dataType.simpleString():
             return f"position {i} `{have[0]}`: type {have[1]}, expected {want.dataType.simpleString()}"
-        if not want.nullable:
-            return f"position {i} `{have[0]}`: nullable True, expected False"
+        if have[2] != want.nullable:
+            return f"position {i} `{have[0]}`: nullable {have[2]}, expected {want.nullable}"
     return None
 
 

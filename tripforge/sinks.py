@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,32 +51,28 @@ def write_parquet_replacing(
 ) -> None:
     """Replace the Parquet dataset at `path` so that no file of the old version remains.
 
-    The schema is checked first, before anything at `path` is touched, so a
-    failing check leaves the old version in place. `num_files` adds a round
-    robin repartition to fix the file count; without it no shuffle is added.
+    All rows are first written to a new folder beside `path`. Whatever fails
+    until then, such as a header check while files are read, leaves the old
+    version as it was. Only the finished rows replace it. `num_files` adds a
+    round robin repartition to fix the file count.
     """
     if expected is not None:
         assert_schema(df, expected)
-    writer = repartition_n(df, num_files).write.mode("overwrite")
+    spark = df.sparkSession
+    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    df.write.parquet(beside)
+    whole = spark.read.schema(df.schema).parquet(beside)
+    writer = repartition_n(whole, num_files).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _remove_own(spark, beside)
 
 
-def to_csv_text(df: DataFrame) -> DataFrame:
-    """Render typed columns as extract text: plain integers, round-trip doubles, day-first times."""
-    out = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        kind = field.dataType.simpleString()
-        if kind == "timestamp":
-            c = F.date_format(c, DAY_FIRST_WRITE_FORMAT)
-        elif kind in ("int", "bigint"):
-            c = c.cast("string")
-        elif kind == "double":
-            c = c.cast("string")
-        out.append(c.alias(field.name))
-    return df.select(out)
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written, on any file system that Spark reaches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:

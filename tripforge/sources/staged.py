@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripforge.schema import TRIP_SCHEMA, named_type_difference
+from tripforge.sources.locations import file_system
 
 STATUS_DDL = (
     "key string, path string, status string, rows bigint, error string, columns string, "
@@ -58,6 +59,11 @@ def _spark_type_name(arrow_type) -> str:
     return str(arrow_type)
 
 
+# Text that Spark and pyarrow both read as a number, so that an accepted file loads without new nulls.
+_WHOLE = r"^[+-]?[0-9]+$"
+NUMBER_TEXT = {"int": _WHOLE, "bigint": _WHOLE, "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"}
+
+
 def _arrow_target(spark_type: str):
     import pyarrow as pa
 
@@ -77,10 +83,11 @@ def _check_file(path: str, target: dict[str, str]) -> tuple[str, int, str | None
     import pyarrow.parquet as pq
 
     try:
-        pf = pq.ParquetFile(path)
+        filesystem, inner = file_system(path)
+        pf = pq.ParquetFile(filesystem.open_input_file(inner))
     except Exception as err:
         return "skipped", 0, f"not readable Parquet: {err}", []
-    columns = [[f.name, _spark_type_name(f.type)] for f in pf.schema_arrow]
+    columns = [[f.name, _spark_type_name(f.type), f.nullable] for f in pf.schema_arrow]
     try:
         rows = 0
         for i in range(pf.metadata.num_row_groups):
@@ -90,11 +97,18 @@ def _check_file(path: str, target: dict[str, str]) -> tuple[str, int, str | None
                 if name not in target:
                     continue
                 want = target[name]
+                if str(table.schema.field(name).type).startswith("timestamp[ns"):
+                    return "skipped", 0, f"column {name!r} has nanosecond times, which Spark does not read", columns
                 have = _spark_type_name(table.schema.field(name).type)
                 if have == want or (want == "timestamp" and have.startswith("timestamp")):
                     continue
                 try:
-                    pc.cast(table.column(name), _arrow_target(want), safe=True)
+                    values = table.column(name)
+                    if have == "string" and want in NUMBER_TEXT:
+                        values = pc.utf8_trim_whitespace(values)
+                        if pc.any(pc.invert(pc.match_substring_regex(values, NUMBER_TEXT[want]))).as_py():
+                            raise pa.ArrowInvalid("some text is not a number")
+                    pc.cast(values, _arrow_target(want), safe=True)
                 except (pa.ArrowInvalid, pa.ArrowNotImplementedError, KeyError) as err:
                     return "skipped", 0, f"column {name!r} ({have}) does not cast to {want}: {err}", columns
     except Exception as err:
@@ -106,7 +120,7 @@ def _schema_check(columns: list, expected: StructType) -> tuple[bool, str]:
     """Compare a file's footer schema with the contract (values are not looked at)."""
     if not columns:
         return False, "not a Parquet file"
-    difference = named_type_difference([(n, t) for n, t in columns], expected)
+    difference = named_type_difference(columns, expected)
     return difference is None, difference
 
 
@@ -143,7 +157,7 @@ def validate_files(spark: SparkSession, files: DataFrame, target: StructType = T
 
 def exact_name_matches(columns_json: str, target: StructType = TRIP_SCHEMA) -> list[tuple[str, str | None]]:
     """(target column, file column with exactly the same name or None) in target order."""
-    names = {name for name, _type in json.loads(columns_json)}
+    names = {column[0] for column in json.loads(columns_json)}
     return [(f.name, f.name if f.name in names else None) for f in target.fields]
 
 
@@ -161,7 +175,10 @@ def load_accepted(
     frames = []
     for columns_json, paths in sorted(groups.items()):
         matches = exact_name_matches(columns_json, target)
-        scan = spark.read.parquet(*paths)
+        # Only matched columns are read, so that an odd extra column cannot end the load.
+        types = {column[0]: column[1] for column in json.loads(columns_json)}
+        wanted = ", ".join(f"`{src}` {types[src]}" for _name, src in matches if src)
+        scan = spark.read.schema(wanted).parquet(*paths) if wanted else spark.read.parquet(*paths)
         frames.append(
             scan.select(
                 *[

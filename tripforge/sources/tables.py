@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripforge.operators.typing import type_trips
 from tripforge.schema import HEADER, from_snake, snake_name
+from tripforge.session import prepare
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -57,16 +58,25 @@ def computed_once(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def read_typed_trips(
-    spark: SparkSession, tables_dir: str, keep_key: bool = False, columns: list[str] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    keep_key: bool = False,
+    columns: list[str] | None = None,
+    start_stations: list[str] | None = None,
 ) -> DataFrame:
     """The `trip_lines` table typed exactly as the conversion job types CSV files.
 
     With `keep_key`, the extract file of each line stays as `extract_key`.
     With `columns`, only those typed columns are returned, each computed once
-    per row (see `computed_once`), for reports that filter on them.
+    per row (see `computed_once`), for reports that filter on them. Typing
+    leaves names as they are, so `start_stations` are picked in the scan.
     """
+    prepare(spark)
     keep = ("extract_key",) if keep_key else ()
-    typed = type_trips(read_raw_lines(spark, tables_dir), keep=keep)
+    lines = read_table(spark, tables_dir, "trip_lines")
+    if start_stations is not None:
+        lines = lines.where(F.col("startstation_name").isin(list(start_stations)))
+    typed = type_trips(raw_lines(lines), keep=keep)
     if columns is None:
         return typed
     return computed_once(typed, list(columns) + list(keep))

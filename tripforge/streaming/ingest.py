@@ -10,18 +10,23 @@ still count.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge import session
 from tripforge.operators.typing import DateParser, type_trips
 from tripforge.schema import DURATION, RAW_SCHEMA, START_DATE, TRIP_SCHEMA, assert_schema
+from tripforge.sinks import write_parquet_replacing
 from tripforge.sources.csv import CSV_OPTIONS
 
 
 # Extract files taken per micro-batch when catching up on a backlog.
 DEFAULT_FILES_PER_BATCH = 100
 
+# A file is read however old it is; Spark would skip those a week older than the newest.
+ANY_AGE = "36500d"
+
 
 def stream_extracts(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of raw extract lines, with the fixed raw schema (no inference)."""
@@ -29,6 +34,8 @@ def stream_extracts(spark: SparkSession, input_dir: str, max_files_per_trigger:
         spark.readStream.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("multiLine", "true")
+        .option("maxFileAge", ANY_AGE)
+        .option("recursiveFileLookup", "true")
         .schema(RAW_SCHEMA)
     )
     if max_files_per_trigger:
@@ -81,7 +88,8 @@ def streaming_monthly_usage(
     The running aggregate lives in the state store of the checkpoint; after
     each micro-batch the full table (one row per month) replaces the output,
     which makes a replayed batch harmless. No watermark, so late lines still
-    count in their own month. Returns a read of the output.
+    count in their own month. Returns a read of the output, which is empty
+    while no file has arrived.
     """
     session.prepare(spark)
     trips = type_trips(stream_extracts(spark, input_dir, max_files_per_trigger))
@@ -92,7 +100,7 @@ def streaming_monthly_usage(
     )
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        write_parquet_replacing(batch, output_dir, expected=None)
 
     query = (
         monthly.writeStream.outputMode("complete")
@@ -104,4 +112,9 @@ def streaming_monthly_usage(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(output_dir)
+    try:
+        return spark.read.schema(monthly.schema).parquet(output_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], monthly.schema)
