@@ -29,7 +29,16 @@ _PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SP
 #: Words with the blank before them, and white space; no piece reaches over their borders.
 _WORD = re.compile(rf"[{_SPACE}]+(?![^{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]")
 #: Distinct words that a Python worker remembers, and the longest of them.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 100
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 800_000, 100
+_ASCII_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _split(word: str) -> list[str]:
+    """Pieces of a word; letters with ASCII marks behind them need no pattern."""
+    core = word.rstrip(_ASCII_MARKS)
+    if core.removeprefix(" ").isalpha():
+        return [core, word[len(core):]] if len(core) < len(word) else [core]
+    return _PIECE.findall(word)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +53,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
+        self._names = {rank: str(rank) for rank in self._tokens}
         self._known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
@@ -52,12 +62,25 @@ class ByteBpe:
             self._known = {}
         known, long_words = self._known, {}
         for word in set(words).difference(known):
-            ids = tuple(chain.from_iterable(self.merge(piece.encode()) for piece in _PIECE.findall(word)))
+            ids = tuple(chain.from_iterable(map(self._encode_piece, _split(word))))
             (known if len(word) <= LONGEST_REMEMBERED else long_words)[word] = ids
         if long_words:
             known = {word: long_words.get(word) or known[word] for word in set(words)}
         return list(chain.from_iterable(map(known.__getitem__, words)))
 
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        """Ids of a piece; a word with and without a mark behind it shares them."""
+        ids = self._known.get(piece)
+        if ids is None:
+            ids = tuple(self.merge(piece.encode()))
+            if len(piece) <= LONGEST_REMEMBERED:
+                self._known[piece] = ids
+        return ids
+
+    def text_of(self, ids: list[int]) -> str:
+        """Decimal ids joined by commas."""
+        return ",".join(map(self._names.__getitem__, ids))
+
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: merges the leftmost pair of the lowest rank, again and again."""
         ranks = self._ranks
@@ -132,7 +155,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 ids = bpe.encode(text or "")
                 counts.append(len(ids))
-                of_ids.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+                of_ids.append(hashlib.sha256(bpe.text_of(ids).encode()).hexdigest())
                 of_bytes.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string()),

@@ -61,7 +61,8 @@ class LanguageModel:
     def __init__(self, languages: list[str], rows: dict[int, dict[str, int]], logs: np.ndarray):
         """rows: by length, the row of `logs` that holds a piece's log frequencies."""
         self.languages, self._rows, self._logs = languages, rows, logs
-        self._unknown: dict[str, np.ndarray] = {}
+        self._unknown: dict[str, int] = {}
+        self._unknown_logs: np.ndarray | None = None
 
     @staticmethod
     def from_counts(found: list[tuple[int, str, dict[str, int]]]) -> LanguageModel:
@@ -81,7 +82,7 @@ class LanguageModel:
             rows = self._rows[length]
             found = [rows[piece] for piece in pieces(word, length) if piece in rows]
             if found:
-                return self._logs[found].mean(0)
+                return self._logs[found].sum(0) / len(found)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -92,12 +93,15 @@ class LanguageModel:
         words, unknown = self._rows[0], self._unknown
         known = {words[word]: n for word, n in counts.items() if word in words}
         logs = np.fromiter(known.values(), float, len(known)) @ self._logs[list(known)] if known else 0.0
-        for word in counts.keys() - words.keys():
-            if word not in unknown:
-                unknown[word] = self._back_off(word)
-            logs = logs + counts[word] * unknown[word]
-        if len(unknown) > REMEMBERED_WORDS:
-            unknown.clear()
+        if others := [word for word in counts if word not in words]:
+            if self._unknown_logs is None or len(unknown) + len(others) > len(self._unknown_logs):
+                unknown.clear()
+                self._unknown_logs = np.empty((max(REMEMBERED_WORDS, len(others)), len(self.languages)))
+            for word in others:
+                if word not in unknown:
+                    self._unknown_logs[len(unknown)] = self._back_off(word)
+                    unknown[word] = len(unknown)
+            logs = logs + np.array([counts[word] for word in others], float) @ self._unknown_logs[[unknown[word] for word in others]]
         shares = np.exp(logs - logs.max())
         best = int(np.argmax(shares))
         return self.languages[best], float(shares[best] / shares.sum())
