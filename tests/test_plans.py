@@ -4,6 +4,8 @@ conversion runs without Python workers."""
 import os
 import uuid
 
+import pytest
+
 from tripforge.operators.filters import filter_date_range, filter_year
 from tripforge.plans import reports
 from tripforge.plans.conversion import partitioned_trip_export, typed_extracts
@@ -57,3 +59,17 @@ def test_station_names_reach_the_scan(spark, sf0001):
     plan = reports.usage_dashboard(spark, sf0001, stations_list=["A", "B"])._jdf.queryExecution().executedPlan().toString()
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any("In(startstation_name" in line for line in pushed)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.station_daily_net_flow,
+        reports.station_hourly_imbalance,
+        reports.station_name_history,
+        reports.station_id_name_conflicts,
+        reports.yearly_trip_totals,
+    ],
+)
+def test_reports_read_their_input_once(spark, sf0001, report):
+    assert _plan(report(spark, sf0001)).count("FileScan parquet") == 1

@@ -47,11 +47,13 @@ def bike_relocation_gaps(trips: DataFrame) -> DataFrame:
     Repeated typed rows count once. A pair qualifies when the earlier trip's
     end station and the later trip's start station are both known and differ.
     """
+    # Dealt once by bike and day, which serves the distinct rows, the window and the last trips.
     distinct = (
-        trips.select(*[_c(h) for h in HEADER])
+        trips.select(*[_c(h) for h in HEADER], F.to_date(_c(START_DATE)).alias("part"))
         .where(_c(BIKE_ID).isNotNull() & _c(START_DATE).isNotNull())
+        .repartition(_c(BIKE_ID), F.col("part"))
         .distinct()
-        .withColumns({"ord": trip_order_key(), "part": F.to_date(_c(START_DATE))})
+        .withColumn("ord", trip_order_key())
     )
     previous = F.struct(
         _c(RENTAL_ID).alias("rental_id"), _c(END_STATION_ID).alias("end_station"), _c(END_DATE).alias("end_date")

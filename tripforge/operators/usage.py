@@ -8,7 +8,7 @@ shuffle carries one row per group and task, not one per trip.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,32 +108,36 @@ def station_pair_flows(trips: DataFrame) -> DataFrame:
     )
 
 
-def station_daily_net_flow(trips: DataFrame) -> DataFrame:
-    """Departures, arrivals and net change of bikes per station and day.
+def _station_balance(trips: DataFrame, period: str, of: Callable[[Column], Column]) -> DataFrame:
+    """Departures, arrivals and net change of bikes per station and period of their time.
 
-    Both sides are projected to one narrow shape and unioned, so a single
-    aggregation (with a map-side step) replaces a full outer join.
+    One pass over the trips gives both events of each, and a single aggregation
+    (with a map-side step) replaces a full outer join.
     """
-    departures = trips.where(_c(START_STATION_ID).isNotNull() & _c(START_DATE).isNotNull()).select(
-        _c(START_STATION_ID).alias("station_id"),
-        F.to_date(_c(START_DATE)).alias("day"),
-        F.lit(1).alias("dep"),
-        F.lit(0).alias("arr"),
-    )
-    arrivals = trips.where(_c(END_STATION_ID).isNotNull() & _c(END_DATE).isNotNull()).select(
-        _c(END_STATION_ID).alias("station_id"),
-        F.to_date(_c(END_DATE)).alias("day"),
-        F.lit(0).alias("dep"),
-        F.lit(1).alias("arr"),
-    )
+
+    def event(station: str, time: str, departures: int) -> Column:
+        return F.struct(
+            _c(station).alias("station_id"),
+            of(_c(time)).alias(period),
+            F.lit(departures).alias("dep"),
+            F.lit(1 - departures).alias("arr"),
+        )
+
+    events = F.array(event(START_STATION_ID, START_DATE, 1), event(END_STATION_ID, END_DATE, 0))
     return (
-        departures.unionByName(arrivals)
-        .groupBy("station_id", "day")
+        trips.select(F.inline(events))
+        .where(F.col("station_id").isNotNull() & F.col(period).isNotNull())
+        .groupBy("station_id", period)
         .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
         .withColumn("net", F.col("arrivals") - F.col("departures"))
     )
 
 
+def station_daily_net_flow(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net change of bikes per station and day."""
+    return _station_balance(trips, "day", F.to_date)
+
+
 def usage_by_hour_of_day(trips: DataFrame) -> DataFrame:
     """Trips and mean riding time per hour of the day of hire."""
     return (
@@ -175,18 +179,18 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
 def yearly_trip_totals(trips: DataFrame) -> DataFrame:
     """Per year of hire: trips, riding time and the change from the year before.
 
-    The per-year table has one row per calendar year, so the previous-year
-    lookup is a join of two tiny aggregates, not a window over trips.
+    The window runs over one row per calendar year; a year that follows a gap
+    has no change.
     """
     yearly = (
         trips.where(_c(START_DATE).isNotNull())
         .groupBy(F.year(_c(START_DATE)).alias("year"))
         .agg(F.count(F.lit(1)).alias("trips"), _total_duration())
     )
-    previous = yearly.select((F.col("year") + 1).alias("year"), F.col("trips").alias("prev_trips"))
-    return yearly.join(previous, "year", "left").select(
-        "year", "trips", "total_duration", (F.col("trips") - F.col("prev_trips")).alias("change")
-    )
+    by_year = Window.orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    change = F.when(follows, F.col("trips") - F.lag("trips").over(by_year))
+    return yearly.select("year", "trips", "total_duration", change.alias("change"))
 
 
 def rolling_7day_usage(trips: DataFrame, days: int = 7) -> DataFrame:
@@ -298,27 +302,9 @@ def station_hourly_imbalance(trips: DataFrame) -> DataFrame:
     """Per station and hour of the day: departures, arrivals and net change of bikes.
 
     Shows which stations drain or fill at which time of day, the pattern a
-    rebalancing plan follows. Same single-aggregation shape as the daily net
-    flow.
+    rebalancing plan follows.
     """
-    departures = trips.where(_c(START_STATION_ID).isNotNull() & _c(START_DATE).isNotNull()).select(
-        _c(START_STATION_ID).alias("station_id"),
-        F.hour(_c(START_DATE)).alias("hour"),
-        F.lit(1).alias("dep"),
-        F.lit(0).alias("arr"),
-    )
-    arrivals = trips.where(_c(END_STATION_ID).isNotNull() & _c(END_DATE).isNotNull()).select(
-        _c(END_STATION_ID).alias("station_id"),
-        F.hour(_c(END_DATE)).alias("hour"),
-        F.lit(0).alias("dep"),
-        F.lit(1).alias("arr"),
-    )
-    return (
-        departures.unionByName(arrivals)
-        .groupBy("station_id", "hour")
-        .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
-        .withColumn("net", F.col("arrivals") - F.col("departures"))
-    )
+    return _station_balance(trips, "hour", F.hour)
 
 
 def commute_peak_share(trips: DataFrame, peak_hours: tuple[int, ...] = PEAK_HOURS) -> DataFrame:
