@@ -15,7 +15,7 @@ the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripforge.schema import START_DATE, START_STATION_ID
@@ -83,3 +83,38 @@ def station_demand_forecast(
         .alias("forecast"),
         days_seen.cast("int").alias("history_days"),
     )
+
+
+def forecast_backtest(trips: DataFrame, covered: DataFrame, windows: tuple[int, ...] = (1, 2, 4, 8), held_out_days: int = 14) -> DataFrame:
+    """Error of the weekday average on the last covered days, per window length in weeks.
+
+    Each station's hires on a held-out day are compared with its mean on the
+    last covered days before it on the same weekday, as many as the window has
+    weeks. `covered` holds the days that the extracts cover; days without an
+    earlier one on their weekday are not held out. Repeated trips count once.
+    """
+    spark = trips.sparkSession
+    # The calendar has one row per covered day.
+    by_weekday = Window.partitionBy(_iso_weekday(F.col("day"))).orderBy("day")
+    calendar = covered.select("day").distinct().withColumns({"place": F.row_number().over(by_weekday), "weekday": _iso_weekday(F.col("day"))})
+    held_out = calendar.orderBy(F.desc("day")).limit(held_out_days).where("place > 1")
+    lengths = spark.createDataFrame([(w,) for w in windows], "window_weeks int")
+    each_length = F.explode(F.array(*map(F.lit, windows))).alias("window_weeks")
+    wanted = held_out.select(F.col("day").alias("target"), "weekday", F.col("place").alias("target_place"), each_length)
+    earlier = F.col("place").between(F.col("target_place") - F.col("window_weeks"), F.col("target_place"))
+    compared = wanted.join(calendar, "weekday").where(earlier).select(
+        "window_weeks", "target", "day", F.least("window_weeks", F.col("target_place") - 1).alias("days"))
+
+    hired = trips.where(_c(START_STATION_ID).isNotNull()).withColumn("day", F.to_date(_c(START_DATE)))
+    daily = daily_station_hires(hired.join(compared.select("day").distinct(), "day", "left_semi").drop("day").distinct())
+    actual = F.col("day") == F.col("target")
+    errors = (
+        daily.join(compared, "day")
+        .groupBy("window_weeks", "station_id", "target")
+        .agg(F.sum(F.when(actual, F.col("hires")).otherwise(0)).alias("hires"), F.sum(F.when(~actual, F.col("hires") / F.col("days")).otherwise(0.0)).alias("forecast"))
+        .withColumn("error", F.abs(F.col("forecast") - F.col("hires")))
+        .groupBy("window_weeks")
+        .agg(F.sum("hires").alias("hires"), F.sum("error").alias("abs_error"), F.sum(F.col("error") * F.col("error")).alias("squared_error"))
+    )
+    filled = lengths.join(errors, "window_weeks", "left").na.fill(0, ["hires", "abs_error", "squared_error"])
+    return filled.withColumn("wape", F.when(F.col("hires") > 0, F.col("abs_error") / F.col("hires")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions.strings import (
@@ -177,3 +177,30 @@ def listing_snapshot_diff(saved: DataFrame, current: DataFrame, prefix: str = SO
     return both.select("name", change.alias("change"), "saved_size", "current_size").where(
         F.col("change").isNotNull()
     )
+
+
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december")
+
+
+def _named_date(day: Column, month: Column, year: Column) -> Column:
+    """A date from its texts; a month is named by any beginning that only one month has."""
+    matches = F.filter(F.array(*map(F.lit, MONTHS)), lambda name: name.startswith(F.lower(month)))
+    number = F.when(F.size(matches) == 1, F.array_position(F.array(*map(F.lit, MONTHS)), F.get(matches, F.lit(0))))
+    full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
+    return F.try_to_date(F.concat(full_year, F.lpad(number.cast("string"), 2, "0"), day), "yyyyMMdd")
+
+
+def extract_calendar_gaps(manifest: DataFrame) -> DataFrame:
+    """Runs of dates that no extract covers, between the first and the last covered date.
+
+    An extract covers the dates from the first to the second of the two that
+    end its name, as in `07Feb16-13Feb2016.csv`. The ordered window runs over
+    distinct date ranges, at most one per listed file.
+    """
+    date = "([0-9]{2})([A-Za-z]+)([0-9]{4}|[0-9]{2})"
+    part = [F.regexp_extract("key", rf"{date}-{date}\.[^./]*$", i) for i in range(1, 7)]
+    ranges = filter_suffix(manifest).where(part[0] != "").select(_named_date(*part[:3]).alias("low"), _named_date(*part[3:]).alias("high"))
+    before = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    reached = ranges.where("low <= high").distinct().withColumn("reached", F.max("high").over(before))
+    gaps = reached.select(F.date_add("reached", 1).alias("first_day"), F.date_sub("low", 1).alias("last_day")).where("first_day <= last_day")
+    return gaps.withColumn("days", (F.datediff("last_day", "first_day") + 1).cast("bigint"))

@@ -39,6 +39,7 @@ from tripforge.schema import (
     to_snake,
 )
 from tripforge.sinks import repartition_n as repartition_rows
+from tripforge.sources.delivered import header_drift
 from tripforge.sources.tables import read_raw_lines, read_table, read_typed_trips
 from tripforge.sources.workbook import scan_workbooks
 
@@ -292,13 +293,33 @@ def concurrent_rentals_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return concurrency.concurrent_rentals_peak(_trips(spark, tables_dir, columns=HEADER))
 
 
-def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast hires per start station for the week after the data ends."""
+def _covered_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days of the weeks that the extracts' names give."""
     week = quality.extract_week(F.col("extract_key"))
     weeks = read_table(spark, tables_dir, "trip_lines").select("extract_key").distinct().select(*[d.alias(n) for d, n in zip(week, ("a", "b"))])
-    covered = weeks.where("a <= b").select(F.explode(F.sequence("a", "b")).alias("day"))
+    return weeks.where("a <= b").select(F.explode(F.sequence("a", "b")).alias("day"))
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast hires per start station for the week after the data ends."""
     trips = _trips(spark, tables_dir, columns=[START_STATION_ID, START_DATE])
-    return forecast.station_demand_forecast(trips, covered=covered)
+    return forecast.station_demand_forecast(trips, covered=_covered_days(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the station forecast on the last two covered weeks, per window length."""
+    return forecast.forecast_backtest(_trips(spark, tables_dir, columns=HEADER), _covered_days(spark, tables_dir))
+
+
+def station_capacity_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stations empty or fill first at each hour, measured against their docks."""
+    return stations.station_capacity_pressure(station_hourly_imbalance(spark, tables_dir), read_table(spark, tables_dir, "station_reference"))
+
+
+def station_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlisted, unused, dockless and differently named stations of the station reference."""
+    trips = _trips(spark, tables_dir, columns=[START_STATION_ID, START_STATION_NAME, END_STATION_ID, END_STATION_NAME])
+    return stations.station_reference_check(trips, read_table(spark, tables_dir, "station_reference"))
 
 
 def station_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,3 +466,13 @@ def excel_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the first sheet of every stored workbook, decoded on executors."""
     session.prepare(spark)
     return scan_workbooks(read_table(spark, tables_dir, "workbook_files"), typed=True)
+
+
+def extract_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of dates that no listed extract covers."""
+    return manifest.extract_calendar_gaps(_objects(spark, tables_dir))
+
+
+def extract_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the header of each delivered extract differs from the trip header."""
+    return header_drift(read_table(spark, tables_dir, "extract_files"))

@@ -66,10 +66,10 @@ def write_parquet_replacing(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _remove_own(spark, beside)
+    remove_own(spark, beside)
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
+def remove_own(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run has written, on any file system that Spark reaches."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
