@@ -17,6 +17,9 @@ from tripforge.llm.storage import written
 from tripforge.llm.substrings import remove_repeats
 from tripforge.llm.text import documents, row_key, tokenizer_file
 
+#: Similarity in percent from which the later of two documents counts as a copy.
+NEAR_COPY = 80
+
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of `docs` whose verdict is not a rejection; verdicts belong to rows by their key."""
@@ -36,7 +39,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, once."""
-    kept = _without_rejected(docs, near_duplicates(docs))
+    kept = _without_rejected(docs, near_duplicates(docs, NEAR_COPY))
     return kept.withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key")
 
 

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripforge.llm import byte_bpe, language, near_duplicates, packing, personal_data, pseudo_likelihood, quality, substrings, token_files
 from tripforge.llm.components import connected_components
 from tripforge.llm.text import tokenizer_file
@@ -195,6 +196,22 @@ def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_the_corpus_keeps_one_of_texts_from_80_percent_on(spark):
+    """Similarities between made-up texts of 396 shingles: each changed word, apart from others, takes five."""
+    made = []
+    for i, changes in enumerate([6, 7, 8, 9]):
+        words = _prose(20 + i, 400).split()
+        made.append((2 * i, " ".join(words)))
+        for k in range(changes):
+            words[20 + 30 * k] = f"new{k}"
+        made.append((2 * i + 1, " ".join(words)))
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    kept = lambda percent: sorted(d for d, _, c in _components(made, percent) if d == c)
+    assert kept(80) == [0, 2, 4, 6, 7] and kept(85) == [0, 2, 3, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == kept(80)
+    assert sorted(r.doc_id for r in near_duplicates.near_duplicates(docs, 85).where("kept").collect()) == kept(85)
+
+
 def test_chains_of_near_copies_in_small_blocks(spark, monkeypatch):
     """Neighbours in the chain are linked, its ends are not; blocks of a few texts must still join all of it."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
