@@ -172,6 +172,16 @@ def test_outliers_are_rejected_and_usual_texts_kept(spark):
     assert {row.doc_id for row in judged.where("not kept").collect()} == set(range(1000, 1020))
 
 
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    """Made-up junk from small sources, alone or in the majority there, next to a large source and a small language."""
+    junk = lambda seed: " ".join(word + "###" for word in _prose(seed, 80).split())
+    usual = [(i, _prose(i, 60 + i), "en", "large") for i in range(300)]
+    small = [(400, junk(1), "en", "single"), *[(500 + i, junk(i), "en", "mostly junk") for i in range(8)], (600, _prose(7, 90), "en", "mostly junk")]
+    other = [(700, junk(2), "xx", "only"), (701, _prose(8, 90), "xx", "only")]
+    judged = quality.judge_quality(spark.createDataFrame(usual + small + other, "doc_id long, text string, lang string, source string"))
+    assert {row.doc_id for row in judged.where("not kept").collect()} == {400, *range(500, 508), 700}
+
+
 def _components(rows, percent=85):
     sets = {}
     for i, (_, text, *_) in enumerate(rows):

@@ -22,7 +22,7 @@ WINDOW = 5
 #: Fixed limits: fewest words, and most repeated words in percent.
 FEWEST_WORDS, MOST_REPEATED = 10, 20
 #: Passing documents that a language and source needs for an estimate of its own. Smaller
-#: groups share the estimate of their language, and small languages that of the corpus.
+#: groups are judged by that of their whole language, and small languages by that of the corpus.
 OWN_ESTIMATE = 100
 #: Share of a group that the estimate rests on, and the factor that makes the covariance of
 #: that central share right for normal data in four dimensions.
@@ -93,7 +93,7 @@ def _vector() -> dict[str, Column]:
 
 
 def _pooled(stats: DataFrame) -> DataFrame:
-    """Add `pool`, the group whose estimate judges a row."""
+    """Add `pool`, the group whose estimate judges a row, and the row's `own_pool` and `language_pool`."""
     own = F.xxhash64(F.lit(2), F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")
     language = F.xxhash64(F.lit(1), F.col("lang").isNull(), "lang")
     keyed = stats.withColumns({"own_pool": own, "language_pool": language})
@@ -101,7 +101,13 @@ def _pooled(stats: DataFrame) -> DataFrame:
     large = lambda name: passing.groupBy(name).agg(F.sum("n").alias("n")).where(F.col("n") >= OWN_ESTIMATE).select(name, F.lit(True).alias(f"{name}_large"))
     joined = keyed.join(large("own_pool"), "own_pool", "left").join(large("language_pool"), "language_pool", "left")
     pool = F.when(F.col("own_pool_large"), F.col("own_pool")).when(F.col("language_pool_large"), F.col("language_pool")).otherwise(F.lit(0))
-    return joined.withColumn("pool", pool).drop("own_pool", "language_pool", "own_pool_large", "language_pool_large")
+    return joined.withColumn("pool", pool).drop("own_pool_large", "language_pool_large")
+
+
+def _learned_from(vectors: DataFrame) -> DataFrame:
+    """(pool, statistics): every passing row once for each pool it belongs to, of the pools that judge any row."""
+    pools = F.explode(F.array("own_pool", "language_pool", F.lit(0).cast("long"))).alias("pool")
+    return vectors.where("not base_failed").select(pools, *STATISTICS).join(F.broadcast(vectors.select("pool").distinct()), "pool", "left_semi")
 
 
 def _distance() -> Column:
@@ -136,9 +142,9 @@ def _estimates(vectors: DataFrame) -> DataFrame:
         "pool", *[F.get(f"q_{i}", F.lit(1)).alias(f"mean_{i}") for i in range(len(names))],
         *[(((F.get(f"q_{i}", F.lit(2)) - F.get(f"q_{i}", F.lit(0))) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}") for i, j in pairs])))
     for _ in range(STEPS):
-        near = vectors.join(estimate, "pool").select("pool", *names, _distance().alias("distance"))
+        near = vectors.join(F.broadcast(estimate), "pool").select("pool", *names, _distance().alias("distance"))
         limits = near.groupBy("pool").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = near.join(limits, "pool").where("distance <= limit")
+        core = near.join(F.broadcast(limits), "pool").where("distance <= limit")
         estimate = written(_with_factor(core.groupBy("pool").agg(
             *[F.mean(name).alias(f"mean_{i}") for i, name in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i, j in pairs])))
@@ -154,8 +160,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     stats = written(_pooled(written(text_statistics(docs))))
     vectors = stats.withColumns(_vector())
-    estimate = _estimates(vectors.where("not base_failed"))
-    judged = vectors.join(estimate, "pool", "left").withColumn("distance", _distance())
+    estimate = _estimates(written(_learned_from(vectors)))
+    judged = vectors.join(F.broadcast(estimate), "pool", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance", "row_key")
 
