@@ -298,3 +298,15 @@ def test_words_in_order_are_likelier_than_shuffled(spark, no_docs):
     assert scores[0].log_probability > scores[1].log_probability
     assert (scores[2].n_tokens, scores[2].log_probability, scores[2].mean_log_probability) == (0, 0.0, None)
     assert pseudo_likelihood.score_documents(no_docs, vocabulary, network).count() == 0
+
+
+def test_rare_words_have_their_own_share_of_a_common_id(spark, monkeypatch):
+    """Of made-up words with one id, a frequent one is likelier than a rarer one, and a word never seen comes last."""
+    monkeypatch.setattr(pseudo_likelihood, "VOCABULARY", 5)
+    same = [w for w in (f"rare{i}" for i in range(9000)) if zlib.crc32(w.encode()) % pseudo_likelihood.SHARED_IDS == 7][:3]
+    text = "a b c d e " * 20 + f"{same[0]} " * 6 + f"{same[1]} " * 2
+    vocabulary = pseudo_likelihood.build_vocabulary(spark.createDataFrame([(0, text)], "doc_id long, text string"))
+    network = pseudo_likelihood.train_network(spark.createDataFrame([(0, text)], "doc_id long, text string"), vocabulary)
+    probes = spark.createDataFrame(list(enumerate(same)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_probability for r in pseudo_likelihood.score_documents(probes, vocabulary, network).collect()}
+    assert np.allclose([scores[0] - scores[1], scores[1] - scores[2]], np.log([6 / 2, 2 / 0.5]), atol=1e-5)

@@ -3,16 +3,19 @@
 Every word is predicted from the two words before it and the two after it, and
 the log probabilities add up to the document's score. The vocabulary and all
 word frequencies are counted over the whole corpus. The network predicts the
-frequency class of a word; within a class, words have their corpus shares. It
-is trained where the documents are: each task trains a copy on a fixed share of
-its words, the copies are averaged, and the next round starts from the average.
+frequency class of a word; within a class, ids have their corpus shares. Words beyond
+the bounded vocabulary share ids, and each has its corpus share of its id's
+probability. The network is trained where the documents are: each task trains a
+copy on a fixed share of its words, the copies are averaged, and the next round
+starts from the average.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,49 +31,82 @@ VOCABULARY, SHARED_IDS = 8192, 1024
 CLASSES, EMBEDDING, HIDDEN = 64, 16, 32
 #: Places of the context, relative to the predicted word.
 WINDOW = (-2, -1, 1, 2)
-#: Share of all words that a round trains on, number of rounds, examples of a step and its size;
-#: embeddings take longer steps, as each is part of few examples.
+#: Share of all words that a round trains on, number of rounds, examples of a step and its size; embeddings
+#: take longer steps, as each is part of few examples.
 TRAINED_SHARE, ROUNDS, STEP, RATE, EMBEDDING_RATE = 0.04, 2, 256, 1.0, 16
+#: Words that are handled together, at least.
+GROUP = 1 << 16
+#: Occurrences assumed of a word that the corpus does not have.
+UNSEEN = 0.5
 #: Models that one task adds up.
 FAN_IN = 32
 
 
-class Vocabulary:
-    """Word ids, the frequency class of each id and its log share of the class."""
+class WordIds:
+    """Word ids by falling frequency, so that each frequency class is a run of ids."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray):
         """counts: of `words`, then of the shared ids."""
-        self._ids = {word: i for i, word in enumerate(words)}
-        self.size = len(words) + SHARED_IDS
-        smoothed = counts + 0.5
+        smoothed = counts + UNSEEN
         order = np.argsort(-smoothed, kind="stable")
+        ids = np.argsort(order, kind="stable").tolist()
+        self._own, self._shared = dict(zip(words, ids)), ids[len(words):]
+        self.size = len(ids)
         below = np.cumsum(smoothed[order]) - smoothed[order]
-        self.classes = np.empty(self.size, np.int64)
-        self.classes[order] = np.minimum(below / smoothed.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-        self.log_shares = np.log(smoothed / np.bincount(self.classes, smoothed, CLASSES)[self.classes])
+        self.classes = np.minimum(below / smoothed.sum() * CLASSES, CLASSES - 1).astype(np.int64)
+        self.log_shares = np.log(smoothed[order] / np.bincount(self.classes, smoothed[order], CLASSES)[self.classes])
+        #: Log of the occurrences that share an id; 0 where a word has its own.
+        self.log_shared = np.where(order < len(words), 0.0, np.log(smoothed[order]))
+
+    def encode(self, words: list[bytes]) -> list[int]:
+        own, shared = self._own, self._shared
+        return [own[w] if w in own else shared[zlib.crc32(w) % SHARED_IDS] for w in words]
+
+    def rare(self, words: list[bytes]) -> list[bytes]:
+        """Those of `words` that share their id with others."""
+        own = self._own
+        return [w for w in words if w not in own]
+
+
+@dataclass
+class Vocabulary:
+    """The bounded ids, which every task gets, and the table (word, n) of all words."""
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """Ids of a text's lower-cased words."""
-        ids, own = self._ids, self.size - SHARED_IDS
-        words = text.lower().split()
-        return np.array([ids[w] if w in ids else own + zlib.crc32(w) % SHARED_IDS for w in words], np.int64)
+    ids: WordIds
+    counts: DataFrame
 
 
-def _contexts(ids: np.ndarray, padding: int) -> np.ndarray:
-    """Ids around each place of a text, `padding` beyond its ends."""
+def _groups(texts: Iterable[list[bytes]], words: WordIds) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every word of the texts, a group at a time: number of its text, place there, id, and ids around it."""
     reach = max(WINDOW)
-    padded = np.concatenate([np.full(reach, padding), ids, np.full(reach, padding)])
-    return np.stack([padded[reach + place:reach + place + len(ids)] for place in WINDOW], axis=1)
+    padding = [words.size] * reach
+
+    def arrays() -> tuple[np.ndarray, ...]:
+        ids, n = np.array(line, np.int32), np.array(lengths)
+        places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = np.repeat(np.cumsum(n + reach) - n, n) + places
+        return np.repeat(np.arange(first, first + len(n)), n), places, ids[at], ids[at[:, None] + np.array(WINDOW)]
+
+    first, line, lengths = 0, [*padding], []
+    for text in texts:
+        line += words.encode(text) + padding
+        lengths.append(len(text))
+        if len(line) >= GROUP:
+            yield arrays()
+            first, line, lengths = first + len(lengths), [*padding], []
+    if lengths:
+        yield arrays()
 
 
 class WindowNetwork:
-    """Embeddings of the context words, one hidden layer, and a softmax over the frequency classes."""
+    """Embeddings of the context words, one hidden layer and a softmax over the frequency classes."""
 
-    def __init__(self, vocabulary_size: int):
+    def __init__(self, words: WordIds):
         random = np.random.default_rng(11)
         draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
-        self.padding = vocabulary_size
-        self.parts = [draw(vocabulary_size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32)]
+        self._classes, self._log_shares = words.classes, words.log_shares
+        self.parts = [
+            draw(words.size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32)]
 
     def to_array(self) -> np.ndarray:
         return np.concatenate([part.ravel() for part in self.parts])
@@ -80,37 +116,56 @@ class WindowNetwork:
         self.parts = [part.reshape(old.shape).astype(np.float32) for part, old in zip(np.split(values, ends[:-1]), self.parts)]
 
     def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        """One gradient step on the classes of the words in `contexts`."""
+        """One gradient step on the words `targets` in their `contexts`."""
+        order = np.argsort(targets)
+        contexts, targets = contexts[order], targets[order]
         embeddings, first, first_bias, second, second_bias = self.parts
         inputs = embeddings[contexts].reshape(len(contexts), -1)
         hidden = np.tanh(inputs @ first + first_bias)
-        error = np.exp(_log_softmax(hidden @ second + second_bias))
-        error[np.arange(len(targets)), targets] -= 1
+        error = _softmax(hidden @ second + second_bias)
+        error[np.arange(len(targets)), self._classes[targets]] -= 1
         error *= RATE / len(targets)
-        back = (error @ second.T) * (1 - hidden**2)
-        to_inputs = (back @ first.T).reshape(-1, EMBEDDING) * EMBEDDING_RATE
+        back = error @ second.T
         second -= hidden.T @ error
         second_bias -= error.sum(0)
+        back *= 1 - hidden**2
+        to_inputs = (back @ first.T).reshape(-1, EMBEDDING) * EMBEDDING_RATE
         first -= inputs.T @ back
         first_bias -= back.sum(0)
-        np.subtract.at(embeddings, contexts.ravel(), to_inputs)
+        cells = contexts.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
+        embeddings -= np.bincount(cells.ravel(), to_inputs.ravel(), embeddings.size).reshape(embeddings.shape).astype(np.float32)
 
     def scorer(self):
-        """A function from ids to the log probabilities of all classes at each place."""
+        """A function from contexts and the ids in them to the log probability of each id."""
         embeddings, first, first_bias, second, second_bias = self.parts
         # What each word adds to the hidden layer at each place, so that scoring only sums rows.
         added = [embeddings @ first[i * EMBEDDING:(i + 1) * EMBEDDING] for i in range(len(WINDOW))]
 
-        def score(contexts: np.ndarray) -> np.ndarray:
+        def score(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            order = np.argsort(targets)
+            contexts, targets = contexts[order], targets[order]
             hidden = np.tanh(sum((rows[contexts[:, i]] for i, rows in enumerate(added)), first_bias))
-            return _log_softmax(hidden @ second + second_bias)
+            found = _log_probability(hidden @ second + second_bias, self._classes[targets]) + self._log_shares[targets]
+            out = np.empty(len(found))
+            out[order] = found
+            return out
 
         return score
 
 
-def _log_softmax(values: np.ndarray) -> np.ndarray:
-    values = values - values.max(1, keepdims=True)
-    return values - np.log(np.exp(values).sum(1, keepdims=True))
+def _softmax(values: np.ndarray) -> np.ndarray:
+    """Probabilities from each row of `values`, in its place."""
+    values -= values.max(1, keepdims=True)
+    np.exp(values, out=values)
+    values /= values.sum(1, keepdims=True)
+    return values
+
+
+def _log_probability(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row at its `chosen` column; `values` are overwritten."""
+    values -= values.max(1, keepdims=True)
+    found = values[np.arange(len(chosen)), chosen]
+    return found - np.log(np.exp(values, out=values).sum(1))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -127,7 +182,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Ids and frequencies from counts over the whole corpus; only the bounded vocabulary reaches the driver."""
+    """Ids and frequencies from counts over the whole corpus; only the bounded ids reach the driver."""
     counts = written(count_words(docs))
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY)
     frequent = top.collect()
@@ -137,51 +192,51 @@ def build_vocabulary(docs: DataFrame) -> Vocabulary:
         totals[row["id"]] = row["n"]
     for row in frequent:
         totals[zlib.crc32(row["word"]) % SHARED_IDS] -= row["n"]
-    return Vocabulary([bytes(row["word"]) for row in frequent], np.concatenate([[row["n"] for row in frequent], totals]))
+    return Vocabulary(WordIds([bytes(row["word"]) for row in frequent], np.concatenate([[row["n"] for row in frequent], totals])), counts)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, weight = None, 0.0
     for batch in batches:
         for values, n in zip(batch.column("model").to_pylist(), batch.column("n").to_pylist()):
-            part = np.frombuffer(values)
+            part = np.frombuffer(values, np.float32).astype(float)
             total, weight = part if total is None else total + part, weight + n
     if total is not None:
-        yield pa.RecordBatch.from_pydict({"model": pa.array([total.tobytes()], pa.binary()), "n": [weight]})
+        yield pa.RecordBatch.from_pydict({"model": pa.array([total.astype(np.float32).tobytes()], pa.binary()), "n": [weight]})
+
+
+def examples(texts: Iterable[list[bytes]], words: WordIds, turn: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Contexts and ids of the places a round trains on."""
+    for _, _, ids, contexts in _groups(texts, words):
+        chosen = np.flatnonzero(np.random.default_rng([len(ids), turn]).random(len(ids)) < TRAINED_SHARE)
+        yield contexts[chosen], ids[chosen]
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
     """Rounds of training in all tasks, each followed by averaging with the examples as weights."""
     context = docs.sparkSession.sparkContext
-    network = WindowNetwork(vocabulary.size)
-    words = context.broadcast(vocabulary)
+    network = WindowNetwork(vocabulary.ids)
+    words = context.broadcast(vocabulary.ids)
     tasks = docs.select("text").rdd.getNumPartitions()
     for turn in range(ROUNDS):
-        start = context.broadcast(network)
+        start = context.broadcast(network.to_array())
 
         def train(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(words.value.size)
-            own.load(start.value.to_array())
-            examples, n = [], 0
-            for batch in batches:
-                for text in as_bytes(batch, "text"):
-                    ids = words.value.encode(text)
-                    random = np.random.default_rng([zlib.crc32(text), turn])
-                    chosen = np.flatnonzero(random.random(len(ids)) < TRAINED_SHARE)
-                    if len(chosen):
-                        examples.append(np.column_stack([_contexts(ids, own.padding)[chosen], words.value.classes[ids[chosen]]]))
-                rows = np.concatenate(examples) if examples else np.empty((0, len(WINDOW) + 1), np.int64)
-                for at in range(0, len(rows), STEP):
-                    own.step(rows[at:at + STEP, :-1], rows[at:at + STEP, -1])
-                examples, n = [], n + len(rows)
+            own, n = WindowNetwork(words.value), 0
+            own.load(start.value)
+            texts = (text.lower().split() for batch in batches for text in as_bytes(batch, "text"))
+            for contexts, ids in examples(texts, words.value, turn):
+                for part in np.array_split(np.arange(len(ids)), -(-len(ids) // STEP)) if len(ids) else []:
+                    own.step(contexts[part], ids[part])
+                n += len(ids)
             if n:
-                yield pa.RecordBatch.from_pydict({"model": pa.array([(own.to_array().astype(float) * n).tobytes()], pa.binary()), "n": [float(n)]})
+                yield pa.RecordBatch.from_pydict({"model": pa.array([(own.to_array() * np.float32(n)).tobytes()], pa.binary()), "n": [float(n)]})
 
         trained = docs.select("text").mapInArrow(train, "model binary, n double")
         sums = trained.repartition(tasks // FAN_IN + 1).mapInArrow(_add_up, "model binary, n double")
         total, weight = 0.0, 0.0
         for row in sums.toLocalIterator():
-            total, weight = total + np.frombuffer(row["model"]), weight + row["n"]
+            total, weight = total + np.frombuffer(row["model"], np.float32).astype(float), weight + row["n"]
         if weight:
             network.load(total / weight)
     return network
@@ -193,27 +248,40 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     Null texts and texts without words have no tokens, a sum of 0 and no mean.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ids, network))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, model = shared.value
-        classes = model.scorer()
+        log_probabilities = model.scorer()
         for batch in batches:
-            sums, counts = [], []
-            for text in as_bytes(batch, "text"):
-                ids = words.encode(text)
-                contexts, total = _contexts(ids, model.padding), float(words.log_shares[ids].sum())
-                for at in range(0, len(ids), 2048):
-                    part = words.classes[ids[at:at + 2048]]
-                    total += float(classes(contexts[at:at + 2048])[np.arange(len(part)), part].sum())
-                sums.append(total)
-                counts.append(len(ids))
-            means = [total / n if n else None for total, n in zip(sums, counts)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64()),
-            ], names=["doc_id", "n_tokens", "log_probability", "mean_log_probability"])
+            counts, rare = [], []
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, n_tokens long, log_probability double, mean_log_probability double")
+            def split() -> Iterator[list[bytes]]:
+                for text in as_bytes(batch, "text"):
+                    found = text.lower().split()
+                    counts.append(len(found))
+                    rare.append(pa.array(words.rare(found), pa.binary()))
+                    yield found
+
+            sums = np.zeros(batch.num_rows)
+            for numbers, _, ids, contexts in _groups(split(), words):
+                for at in range(0, len(ids), GROUP):
+                    part = slice(at, at + GROUP)
+                    found = log_probabilities(contexts[part], ids[part]) - words.log_shared[ids[part]]
+                    sums += np.bincount(numbers[part], found, batch.num_rows)
+            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums), pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(rare or [pa.array([], pa.binary())])),
+            ], names=["doc_id", "n_tokens", "known", "rare"])
+
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, n_tokens long, known double, rare array<binary>")
+    scored = written(scored.withColumn("row", F.monotonically_increasing_id()))
+    # A word's share of its id is its count over that of the id, which `known` already contains.
+    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.counts, "word", "left")
+    logs = rare.groupBy("row").agg(F.sum(F.log(F.coalesce(F.col("n").cast("double"), F.lit(UNSEEN)))).alias("rare_words"))
+    total = F.col("known") + F.coalesce("rare_words", F.lit(0.0))
+    return scored.drop("rare").join(logs, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_probability"), F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_probability"))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
