@@ -310,3 +310,11 @@ def test_rare_words_have_their_own_share_of_a_common_id(spark, monkeypatch):
     probes = spark.createDataFrame(list(enumerate(same)), "doc_id long, text string")
     scores = {r.doc_id: r.log_probability for r in pseudo_likelihood.score_documents(probes, vocabulary, network).collect()}
     assert np.allclose([scores[0] - scores[1], scores[1] - scores[2]], np.log([6 / 2, 2 / 0.5]), atol=1e-5)
+
+
+def test_every_place_is_trained_on_once():
+    words = [f"w{i}".encode() for i in range(50)]
+    ids = pseudo_likelihood.WordIds(words, np.ones(50 + pseudo_likelihood.SHARED_IDS))
+    texts = [words[:n] for n in (0, 1, 7, 50)]
+    taken = [i for turn in range(pseudo_likelihood.ROUNDS) for _, targets in pseudo_likelihood.examples(texts, ids, turn) for i in targets.tolist()]
+    assert sorted(taken) == sorted(i for text in texts for i in ids.encode(text))

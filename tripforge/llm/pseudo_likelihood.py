@@ -6,8 +6,8 @@ word frequencies are counted over the whole corpus. The network predicts the
 frequency class of a word; within a class, ids have their corpus shares. Words beyond
 the bounded vocabulary share ids, and each has its corpus share of its id's
 probability. The network is trained where the documents are: each task trains a
-copy on a fixed share of its words, the copies are averaged, and the next round
-starts from the average.
+copy on a part of the places of its words, the copies are averaged, and the next
+round starts from the average with another part, until every place had its turn.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ VOCABULARY, SHARED_IDS = 8192, 1024
 CLASSES, EMBEDDING, HIDDEN = 64, 16, 32
 #: Places of the context, relative to the predicted word.
 WINDOW = (-2, -1, 1, 2)
-#: Share of all words that a round trains on, number of rounds, examples of a step and its size; embeddings
+#: Rounds, each with its own part of all places, examples of a step and its size; embeddings
 #: take longer steps, as each is part of few examples.
-TRAINED_SHARE, ROUNDS, STEP, RATE, EMBEDDING_RATE = 0.04, 2, 256, 1.0, 16
+ROUNDS, STEP, RATE, EMBEDDING_RATE = 2, 4096, 1.0, 128
 #: Words that are handled together, at least.
 GROUP = 1 << 16
 #: Occurrences assumed of a word that the corpus does not have.
@@ -206,9 +206,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def examples(texts: Iterable[list[bytes]], words: WordIds, turn: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Contexts and ids of the places a round trains on."""
-    for _, _, ids, contexts in _groups(texts, words):
-        chosen = np.flatnonzero(np.random.default_rng([len(ids), turn]).random(len(ids)) < TRAINED_SHARE)
+    """Contexts and ids of the places that have their turn, mixed within each group; the rounds together take every place once."""
+    for _, places, ids, contexts in _groups(texts, words):
+        chosen = np.random.default_rng(turn).permutation(np.flatnonzero(places % ROUNDS == turn))
         yield contexts[chosen], ids[chosen]
 
 
