@@ -318,3 +318,17 @@ def test_every_place_is_trained_on_once():
     texts = [words[:n] for n in (0, 1, 7, 50)]
     taken = [i for turn in range(pseudo_likelihood.ROUNDS) for _, targets in pseudo_likelihood.examples(texts, ids, turn) for i in targets.tolist()]
     assert sorted(taken) == sorted(i for text in texts for i in ids.encode(text))
+
+
+def test_the_context_decides_between_words_of_one_class():
+    words = [f"w{i}".encode() for i in range(200)]
+    ids = pseudo_likelihood.WordIds(words, np.r_[np.full(200, 1000.0), np.zeros(pseudo_likelihood.SHARED_IDS)])
+    network = pseudo_likelihood.WindowNetwork(ids)
+    for turn in [*range(pseudo_likelihood.ROUNDS)] * 20:
+        for contexts, targets in pseudo_likelihood.examples([words * 10], ids, turn):
+            network.step(contexts, targets)
+    at = np.flatnonzero(ids.classes[1:200] == ids.classes[:199])
+    at = at[(at > 2) & (at < 196)]
+    contexts = at[:, None] + np.array(pseudo_likelihood.WINDOW)
+    right, wrong = network.scorer()(contexts, at), network.scorer()(contexts, at + 1)
+    assert len(at) > 100 and (right > wrong).mean() > 0.9

@@ -3,7 +3,7 @@
 Every word is predicted from the two words before it and the two after it, and
 the log probabilities add up to the document's score. The vocabulary and all
 word frequencies are counted over the whole corpus. The network predicts the
-frequency class of a word; within a class, ids have their corpus shares. Words beyond
+frequency class of a word, then the word among those of its class. Words beyond
 the bounded vocabulary share ids, and each has its corpus share of its id's
 probability. The network is trained where the documents are: each task trains a
 copy on a part of the places of its words, the copies are averaged, and the next
@@ -31,9 +31,11 @@ VOCABULARY, SHARED_IDS = 8192, 1024
 CLASSES, EMBEDDING, HIDDEN = 64, 16, 32
 #: Places of the context, relative to the predicted word.
 WINDOW = (-2, -1, 1, 2)
-#: Rounds, each with its own part of all places, examples of a step and its size; embeddings
-#: take longer steps, as each is part of few examples.
-ROUNDS, STEP, RATE, EMBEDDING_RATE = 2, 4096, 1.0, 128
+#: Rounds, each with its own part of all places, examples of a step and its size; embeddings and
+#: words take longer steps, as each is part of few examples.
+ROUNDS, STEP, RATE, EMBEDDING_RATE, WORD_RATE = 2, 4096, 1.0, 64, 128
+#: Factor by which the steps shrink from round to round.
+SHRINK = 0.25
 #: Words that are handled together, at least.
 GROUP = 1 << 16
 #: Occurrences assumed of a word that the corpus does not have.
@@ -54,6 +56,7 @@ class WordIds:
         self.size = len(ids)
         below = np.cumsum(smoothed[order]) - smoothed[order]
         self.classes = np.minimum(below / smoothed.sum() * CLASSES, CLASSES - 1).astype(np.int64)
+        self.starts = np.searchsorted(self.classes, np.arange(CLASSES + 1))
         self.log_shares = np.log(smoothed[order] / np.bincount(self.classes, smoothed[order], CLASSES)[self.classes])
         #: Log of the occurrences that share an id; 0 where a word has its own.
         self.log_shared = np.where(order < len(words), 0.0, np.log(smoothed[order]))
@@ -99,14 +102,15 @@ def _groups(texts: Iterable[list[bytes]], words: WordIds) -> Iterator[tuple[np.n
 
 
 class WindowNetwork:
-    """Embeddings of the context words, one hidden layer and a softmax over the frequency classes."""
+    """Embeddings of the context words, one hidden layer, a softmax over the frequency classes and one over each class's words."""
 
     def __init__(self, words: WordIds):
         random = np.random.default_rng(11)
         draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
-        self._classes, self._log_shares = words.classes, words.log_shares
+        self._classes, self._starts = words.classes, words.starts
         self.parts = [
-            draw(words.size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32)]
+            draw(words.size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32),
+            np.zeros((words.size, HIDDEN), np.float32), words.log_shares.astype(np.float32)]
 
     def to_array(self) -> np.ndarray:
         return np.concatenate([part.ravel() for part in self.parts])
@@ -115,19 +119,32 @@ class WindowNetwork:
         ends = np.cumsum([part.size for part in self.parts])
         self.parts = [part.reshape(old.shape).astype(np.float32) for part, old in zip(np.split(values, ends[:-1]), self.parts)]
 
-    def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+    def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """Places in the sorted `targets` and ids of each class that occurs there and has several words."""
+        ends = np.searchsorted(targets, self._starts)
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self._starts) > 1)):
+            yield slice(ends[c], ends[c + 1]), slice(self._starts[c], self._starts[c + 1])
+
+    def step(self, contexts: np.ndarray, targets: np.ndarray, rate: float = RATE) -> None:
         """One gradient step on the words `targets` in their `contexts`."""
         order = np.argsort(targets)
         contexts, targets = contexts[order], targets[order]
-        embeddings, first, first_bias, second, second_bias = self.parts
+        embeddings, first, first_bias, second, second_bias, words, word_bias = self.parts
         inputs = embeddings[contexts].reshape(len(contexts), -1)
         hidden = np.tanh(inputs @ first + first_bias)
         error = _softmax(hidden @ second + second_bias)
         error[np.arange(len(targets)), self._classes[targets]] -= 1
-        error *= RATE / len(targets)
+        error *= rate / len(targets)
         back = error @ second.T
         second -= hidden.T @ error
         second_bias -= error.sum(0)
+        for run, ids in self._runs(targets):
+            error = _softmax(hidden[run] @ words[ids].T + word_bias[ids])
+            error[np.arange(len(error)), targets[run] - ids.start] -= 1
+            error *= rate / len(targets)
+            back[run] += error @ words[ids]
+            words[ids] -= WORD_RATE * (error.T @ hidden[run])
+            word_bias[ids] -= WORD_RATE * error.sum(0)
         back *= 1 - hidden**2
         to_inputs = (back @ first.T).reshape(-1, EMBEDDING) * EMBEDDING_RATE
         first -= inputs.T @ back
@@ -137,7 +154,7 @@ class WindowNetwork:
 
     def scorer(self):
         """A function from contexts and the ids in them to the log probability of each id."""
-        embeddings, first, first_bias, second, second_bias = self.parts
+        embeddings, first, first_bias, second, second_bias, words, word_bias = self.parts
         # What each word adds to the hidden layer at each place, so that scoring only sums rows.
         added = [embeddings @ first[i * EMBEDDING:(i + 1) * EMBEDDING] for i in range(len(WINDOW))]
 
@@ -145,7 +162,9 @@ class WindowNetwork:
             order = np.argsort(targets)
             contexts, targets = contexts[order], targets[order]
             hidden = np.tanh(sum((rows[contexts[:, i]] for i, rows in enumerate(added)), first_bias))
-            found = _log_probability(hidden @ second + second_bias, self._classes[targets]) + self._log_shares[targets]
+            found = _log_probability(hidden @ second + second_bias, self._classes[targets]).astype(float)
+            for run, ids in self._runs(targets):
+                found[run] += _log_probability(hidden[run] @ words[ids].T + word_bias[ids], targets[run] - ids.start)
             out = np.empty(len(found))
             out[order] = found
             return out
@@ -227,7 +246,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
             texts = (text.lower().split() for batch in batches for text in as_bytes(batch, "text"))
             for contexts, ids in examples(texts, words.value, turn):
                 for part in np.array_split(np.arange(len(ids)), -(-len(ids) // STEP)) if len(ids) else []:
-                    own.step(contexts[part], ids[part])
+                    own.step(contexts[part], ids[part], RATE * SHRINK**turn)
                 n += len(ids)
             if n:
                 yield pa.RecordBatch.from_pydict({"model": pa.array([(own.to_array() * np.float32(n)).tobytes()], pa.binary()), "n": [float(n)]})
