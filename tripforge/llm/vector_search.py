@@ -1,11 +1,10 @@
-"""Exact top-k search by inner product, with a uniform threshold in three phases.
+"""Exact top-k search by inner product, in two passes over the vectors.
 
 The components of the vectors are split into slices, each a source of partial
-scores. First, every task gathers its best partial scores of each slice and
-resolves those few vectors, which gives each query a cutoff that its k-th best
-score cannot fall below. The cutoffs are broadcast. A vector can only reach one
-if some slice contributes an equal share of it, so then only those vectors are
-collected and their remaining partial scores resolved.
+scores. First, every task takes the vectors with its best partial scores of each
+slice, which gives each query a cutoff that its k-th best score cannot fall
+below. The cutoffs are broadcast, and the second pass collects only vectors that
+reach them. Both passes compute all scores in full, as matrix products.
 """
 
 from __future__ import annotations
@@ -72,7 +71,7 @@ def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, nearest: int) -
 
 
 def _searcher(shared, nearest: int, cutoffs=None):
-    """Phase one without `cutoffs`, phases two and three with them; each task returns `nearest` entries a query at most."""
+    """First pass without `cutoffs`, second with them; each task returns `nearest` entries a query at most."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scores(*shared.value)
@@ -87,10 +86,7 @@ def _searcher(shared, nearest: int, cutoffs=None):
                     np.put_along_axis(chosen, best, True, axis=1)
             else:
                 least = cutoffs.value[:, None]
-                chosen = np.zeros(total.shape, bool)
-                for scores in partial:
-                    chosen |= scores * SLICES >= least
-                chosen &= total >= least
+                chosen = total >= least
             rows, columns = np.nonzero(chosen & allowed)
             new = [rows, ids[columns], total[rows, columns].astype(np.int64)]
             found = [np.concatenate(pair) for pair in zip(found, new)]
