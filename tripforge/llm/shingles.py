@@ -7,8 +7,8 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-#: Words whose hashes a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+#: Words whose hashes a Python worker remembers, about 40 MB also while it is idle; beyond it the memory starts anew.
+REMEMBERED_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
 _known: dict[bytes, int] = {}
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 BLANKS = r"\x20\x09-\x0D"
 #: Words longer than this are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 100
-#: Distinct words a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words a Python worker remembers, about 60 MB also while it is idle; beyond it the memory starts anew.
+REMEMBERED_WORDS = 250_000
 
 _ASCII_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -86,11 +86,13 @@ class WordTokenizer:
 
     def _encode_word(self, word: str) -> bytes:
         core = word.rstrip(_ASCII_MARKS)
+        lowered = core.lower() if core.isascii() else normalize("NFC", core).lower()
+        # Some letters turn into a letter and a mark, which end a piece like any other mark.
         # A capital sigma has two small forms, which only the tokenizer tells apart as it was trained.
-        if not core.isalpha() or "Σ" in core:
+        if not lowered.isalpha() or "Σ" in core:
             return _pack(self._tokenizer.encode(word, add_special_tokens=False).ids)
         # Letters end a piece wherever an ASCII mark follows, so both sides stand alone.
-        name = core.lower() if core.isascii() else normalize("NFC", core).lower().encode().decode("latin-1").translate(self._byte_names)
+        name = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(self._byte_names)
         ids = _pack([token.id for token in self._merge(name)])
         return ids + self._marks(word[len(core):]) if len(core) < len(word) else ids
 
