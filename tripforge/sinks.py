@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import posixpath
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,30 +49,78 @@ def write_parquet_replacing(
     expected: StructType | None = TRIP_SCHEMA,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Replace the Parquet dataset at `path` so that no file of the old version remains.
-
-    All rows are first written to a new folder beside `path`. Whatever fails
-    until then, such as a header check while files are read, leaves the old
-    version as it was. Only the finished rows replace it. `num_files` adds a
-    round robin repartition to fix the file count.
+    """Replace the Parquet dataset at `path` so that no file of the old version remains in it.
+
+    Rows are written once, to a spare folder beside `path`; whatever fails until then
+    leaves the old version as it was. Then the two folders change places by renaming. The
+    old version stays in the spare folder, as a way back, until the next replacement
+    writes over it. If a job is killed during the switch, `finish_replacement`
+    completes it, which every replacement and `read_replaced` do first. Renaming a folder
+    must be one step on the file system; on object stores, serve versions by a marker
+    instead. `num_files` adds a round robin repartition to fix the file count.
     """
     if expected is not None:
         assert_schema(df, expected)
     spark = df.sparkSession
-    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
-    df.write.parquet(beside)
-    whole = spark.read.schema(df.schema).parquet(beside)
-    writer = repartition_n(whole, num_files).write.mode("overwrite")
+    finish_replacement(spark, path)
+    folder, spare, leaving = _places(path)
+    writer = repartition_n(df, num_files).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    remove_own(spark, beside)
+    writer.parquet(spare)
+    if _exists(spark, folder):
+        _rename(spark, folder, leaving)
+        finish_replacement(spark, path)
+    else:
+        _rename(spark, spare, folder)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a switch to a new version that was cut short; without one, nothing changes.
+
+    A folder on its way out shows that the new version was whole, so the switch goes on.
+    """
+    folder, spare, leaving = _places(path)
+    if _exists(spark, leaving):
+        if not _exists(spark, folder):
+            _rename(spark, spare, folder)
+        _rename(spark, leaving, spare)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The dataset that `write_parquet_replacing` keeps at `path`, also after a job was killed."""
+    finish_replacement(spark, path)
+    return spark.read.parquet(path)
+
+
+def _places(path: str) -> tuple[str, str, str]:
+    """A dataset's folder, the spare one beside it, and the name of an old version on its way there."""
+    folder = path.rstrip("/")
+    parent, name = posixpath.split(folder)
+    beside = posixpath.join(parent, f"_{name}")
+    return folder, f"{beside}.spare", f"{beside}.leaving"
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    system, path = _file_system(spark, folder)
+    return system.exists(path)
+
+
+def _rename(spark: SparkSession, folder: str, new: str) -> None:
+    system, path = _file_system(spark, folder)
+    if not system.rename(path, spark._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"{folder} could not be renamed to {new}")
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run has written, on any file system that Spark reaches."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    system, path = _file_system(spark, folder)
+    system.delete(path, True)
 
 
 def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:

@@ -24,6 +24,17 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location)
 
 
+def as_pattern(location: str) -> str:
+    """`location` as a path for Spark's readers, which would take `[`, `*` and the like in a name as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", location)
+
+
+def plain_location(location: str) -> str:
+    """A location in one form: an absolute path on a local disk, else the location as it is."""
+    filesystem, path = file_system(location) if location.startswith("file:") or "://" not in location else (None, location)
+    return path
+
+
 class AtomicWriter:
     """A stream to `location` that appears under its name only when complete.
 
