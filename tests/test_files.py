@@ -19,7 +19,7 @@ from tripforge.plans import landing, tables
 from tripforge.plans.conversion import csv_to_parquet
 from tripforge.schema import HEADER, TRIP_SCHEMA
 from tripforge.sources.listing import list_files
-from tripforge.sources.staged import validate_files
+from tripforge.sources.staged import merged_columns, read_footers, validate_files
 from tripforge.sources.workbook import scan_workbooks, serial_to_datetime
 from tripforge.streaming import ingest
 
@@ -171,7 +171,7 @@ def test_staged_files_load_by_exact_name_and_skip_whole_files(spark, scratch):
     files = spark.createDataFrame(
         [(n, os.path.join(run, "stage", n)) for n in staged], "key string, path string"
     )
-    status = {r["key"]: r for r in validate_files(spark, files).collect()}
+    status = {r["key"]: r for r in validate_files(spark, files, os.path.join(run, "checked")).collect()}
     assert {k for k, r in status.items() if r["status"] == "skipped"} == {
         "text_duration.parquet", "not_parquet.parquet", "damaged.parquet"
     }
@@ -277,7 +277,7 @@ def test_staged_columns_describe_accepted_files(spark, scratch):
     _file(os.path.join(run, "b.parquet"), _parquet_bytes(_trip_table().append_column("Note", pa.array(["n"] * 4))))
     files = spark.createDataFrame([(n, os.path.join(run, n)) for n in ("a.parquet", "b.parquet")], "key string, path string")
     status, table = tables.load_serving_table(spark, files, os.path.join(run, "st"), os.path.join(run, "tbl"))
-    cols = {r["column_name"]: (r["order_id"], r["files"]) for r in tables.staged_columns(status).collect()}
+    cols = {r["column_name"]: (r["order_id"], r["files"]) for r in merged_columns(status).collect()}
     assert cols["Rental Id"] == (0, 2) and cols["Note"] == (9, 1)
     assert spark.table(tables.STAGE_VIEW).count() == 8 and table.count() == 8
 
@@ -359,8 +359,8 @@ def test_table_load_survives_odd_files(spark, scratch):
     listed = spark.createDataFrame([(name, os.path.join(run, f"{name}.parquet")) for name in files], "key string, path string")
     status, table = tables.load_serving_table(spark, listed, os.path.join(run, "status"), os.path.join(run, "table"), "odd_files_table")
     found = {r["key"]: r["status"] for r in status.collect()}
-    assert found == {"good": "loaded", "twice": "loaded", "nanoseconds": "skipped", "extra": "loaded", "hexadecimal": "skipped"}
-    assert {(r["Rental Id"], r["Bike Id"]) for r in table.collect()} == {(1, None), (None, 2), (4, None)}
+    assert found == {"good": "loaded", "twice": "loaded", "nanoseconds": "loaded", "extra": "loaded", "hexadecimal": "skipped"}
+    assert {(r["Rental Id"], r["Bike Id"], r["Start Date"]) for r in table.collect()} == {(1, None, None), (None, 2, None), (4, None, None), (None, None, T(1970, 1, 1))}
 
 
 def test_required_columns_do_not_match_the_contract(spark, scratch):
@@ -368,4 +368,4 @@ def test_required_columns_do_not_match_the_contract(spark, scratch):
     fields = [pa.field(h, pa.int32(), nullable=False) for h in HEADER[:1]]
     pq.write_table(pa.table([pa.array([1], pa.int32())], schema=pa.schema(fields)), os.path.join(run, "a.parquet"))
     listed = spark.createDataFrame([("a", os.path.join(run, "a.parquet"))], "key string, path string")
-    assert "nullable False" in validate_files(spark, listed).first()["schema_difference"]
+    assert "nullable False" in read_footers(spark, listed).first()["schema_difference"]

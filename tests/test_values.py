@@ -12,7 +12,7 @@ from tripforge.operators.manifest import MANIFEST_DDL
 from tripforge.plans import landing, reports, tables
 from tripforge.schema import HEADER, SNAKE, TRIP_SCHEMA
 from tripforge.sources.csv import csv_scan
-from tripforge.sources.staged import validate_files
+from tripforge.sources.staged import read_footers
 
 TIME = dt.datetime(2015, 3, 1, 8, 30)
 TRIP = (1, 60.0, 7, TIME, 3, "Mill Row", TIME, 4, None)
@@ -59,7 +59,7 @@ def test_staged_columns_match_by_exact_name(spark, folder):
     trips.coalesce(1).write.parquet(f"{folder}/trips")
     part, = [name for name in os.listdir(f"{folder}/trips") if name.endswith(".parquet")]
     files = spark.createDataFrame([("a", f"{folder}/trips/{part}")], "key string, path string")
-    matched = {r.target_column: r.source_column for r in tables.column_matches(validate_files(spark, files)).collect()}
+    matched = {r.target_column: r.source_column for r in tables.column_matches(read_footers(spark, files)).collect()}
     assert matched == {name: None if name == "Bike Id" else name for name in HEADER}
 
 

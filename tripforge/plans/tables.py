@@ -1,12 +1,14 @@
 """Serving-table jobs: bind a stage, describe its files, create the table, load it.
 
-The serving table is rebuilt on every run (recreate, then load), so a rerun
-gives the same rows rather than twice as many. Catalog tables are external:
-their data lives at a location the caller chooses.
+The serving table is rebuilt on every run, so a rerun gives the same rows rather
+than twice as many. Catalog tables are external: their data lives at a location
+the caller chooses.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -14,7 +16,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tripforge import session
 from tripforge.functions.json import ordered_array_json
 from tripforge.schema import TRIP_SCHEMA
-from tripforge.sources.staged import load_accepted, validate_files
+from tripforge.sources.listing import list_files
+from tripforge.sources.locations import as_pattern
+from tripforge.sources.staged import column_types, exact_names, load_accepted, merged_columns, read_footers, validate_files
 
 SERVING_TABLE = "rented_cycles_usage"
 STAGE_VIEW = "staged_trip_files"
@@ -41,14 +45,15 @@ def bind_parquet_stage(
 
 
 def describe_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """One row per column of the Parquet files at `location`: name, type, nullable, position.
+    """One row per column of the Parquet files below `location`: name, type, nullable, position.
 
-    The schema comes from the file footers (merged over all files), not from
-    a DataFrame in memory.
+    Executors read the files' footers, and `merged_columns` gives one list where they
+    differ. Hidden files don't count; columns that stand only in folder names neither.
     """
-    schema = spark.read.option("mergeSchema", "true").parquet(location).schema
-    rows = [(f.name, f.dataType.simpleString(), f.nullable, i) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, DESCRIPTION_DDL)
+    name = F.substring_index("key", "/", -1)
+    listed = list_files(spark, location).where(name.endswith(".parquet") & ~name.startswith("_") & ~name.startswith("."))
+    files = listed.select("key", F.concat(F.lit(location.rstrip("/") + "/"), "key").alias("path"))
+    return merged_columns(read_footers(spark, files)).select("column_name", "type", F.lit(True).alias("nullable"), "order_id")
 
 
 def template_json(description: DataFrame) -> DataFrame:
@@ -84,14 +89,23 @@ def table_columns(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, data_type string, position int")
 
 
-def file_schema_checks(status: DataFrame) -> DataFrame:
+def filled_columns(spark: SparkSession, table: str) -> DataFrame:
+    """The columns of a catalog table with their non-null values: column_name, type, order_id, filled."""
+    with exact_names(spark):
+        rows = spark.table(table)
+        counts = rows.agg(*[F.count(F.col(f"`{name}`")).alias(str(place)) for place, name in enumerate(rows.columns)]).first()
+        found = [(field.name, field.dataType.simpleString(), place, counts[place]) for place, field in enumerate(rows.schema.fields)]
+    return spark.createDataFrame(found, "column_name string, type string, order_id int, filled long")
+
+
+def file_schema_checks(footers: DataFrame) -> DataFrame:
     """Per staged file: whether its schema equals the contract, and the first difference."""
-    return status.select(
+    return footers.select(
         "key", F.col("schema_matches").alias("matches"), F.col("schema_difference").alias("difference")
     )
 
 
-def column_matches(status: DataFrame, target: StructType = TRIP_SCHEMA) -> DataFrame:
+def column_matches(footers: DataFrame, target: StructType = TRIP_SCHEMA) -> DataFrame:
     """Per readable staged file and target column: the file column with the same exact name.
 
     Names compare exactly (case and blanks matter); file columns without a
@@ -105,7 +119,7 @@ def column_matches(status: DataFrame, target: StructType = TRIP_SCHEMA) -> DataF
             t.alias("target_column"), F.when(F.array_contains(names, t), t).alias("source_column")
         ),
     )
-    readable = status.where(F.col("columns") != "[]")
+    readable = footers.where(F.col("columns") != "[]")
     return readable.select("key", F.inline(pairs))
 
 
@@ -115,49 +129,51 @@ def load_serving_table(
     status_path: str,
     table_location: str,
     table: str = SERVING_TABLE,
-    target: StructType = TRIP_SCHEMA,
+    target: StructType | None = TRIP_SCHEMA,
     stage: str = STAGE_VIEW,
 ) -> tuple[DataFrame, DataFrame]:
-    """Rebuild the serving table from staged files; returns (per-file status, table).
-
-    Steps: every file is validated on executors and the status (key, status,
-    rows, error) is written once to `status_path`; the stage name is bound to
-    the accepted files, without copying; their rows are read by exact column
-    name; then the table is recreated from `target` and filled with them.
-    `staged_columns` describes the columns that the files themselves hold.
-    Skipped files add nothing, and a rerun gives the same table.
+    """Rebuild the serving table from staged files (key, path); returns (per-file status, table).
+
+    Every file is checked, and the status (key, status, rows, error) is written to
+    `status_path`; the columns of the files that decode are written beside it. The stage
+    name is bound to the accepted files. An empty table is made from `target`, or from the
+    columns found if there is none, and filled by exact column name in a new folder
+    below `table_location`. Only then does it take the serving table's place, so readers
+    never meet a missing or empty table. A rerun gives the same rows. Folders of earlier
+    loads stay.
     """
     session.prepare(spark)
-    validate_files(spark, files, target).write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
-    # The accepted-file list is metadata, one entry per file, like a file index.
-    loaded = status.where(F.col("status") == "loaded").select("path", "columns").collect()
-    accepted = [(r["path"], r["columns"]) for r in loaded]
+    status = validate_files(spark, files, status_path, target)
+    accepted = status.where(F.col("status") == "loaded")
+    columns_path = f"{status_path.rstrip('/')}-columns"
+    merged_columns(status.where("decodes")).write.mode("overwrite").parquet(columns_path)
+    target = target if target is not None else column_types(spark.read.parquet(columns_path))
     # Names match exactly: a file may hold one name in two spellings.
-    exact = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        if accepted:
-            bind_parquet_stage(spark, stage, [path for path, _cols in accepted], target)
-        loaded_rows = f"{status_path.rstrip('/')}-rows"
-        load_accepted(spark, accepted, target).write.mode("overwrite").parquet(loaded_rows)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", exact)
-    # The old table stands until all rows of the new one are written.
-    create_table_from_template(spark, table, target, table_location)
-    spark.read.schema(target).parquet(loaded_rows).write.insertInto(table, overwrite=True)
-    return status, spark.table(table)
-
-
-def staged_columns(status: DataFrame) -> DataFrame:
-    """Column list of the accepted staged files: name, type and how many files hold it.
-
-    Read from the status table (file footers), in the order of first
-    appearance, so differing files show up as columns held by fewer files.
+    with exact_names(spark):
+        paths = [as_pattern(row.path) for row in accepted.select("path").collect()]
+        if paths:
+            bind_parquet_stage(spark, stage, paths, target)
+        filled = f"{table}__filled"
+        create_table_from_template(spark, filled, target, f"{table_location.rstrip('/')}/load-{uuid.uuid4().hex}")
+        load_accepted(spark, status, target).write.insertInto(filled)
+        serve_table(spark, table, filled)
+        return status, spark.table(table)
+
+
+def serve_table(spark: SparkSession, table: str, filled: str) -> None:
+    """Let the external table `filled` take the place of `table`.
+
+    With equal columns, `table` moves to the new location in one step of the catalog, and
+    readers see the old rows or the new ones. With other columns it is renamed out of the
+    way first, to `<table>__before`. No file is moved or removed.
     """
-    pairs = status.where(F.col("status") == "loaded").select(
-        F.posexplode(F.from_json("columns", "array<array<string>>")).alias("pos", "pair")
-    )
-    return pairs.groupBy(F.col("pair")[0].alias("column_name"), F.col("pair")[1].alias("type")).agg(
-        F.min("pos").cast("int").alias("order_id"), F.count(F.lit(1)).alias("files")
-    )
+    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.table(filled).schema:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{filled}`").where("col_name = 'Location'")
+        spark.sql(f"ALTER TABLE `{table}` SET LOCATION {_literal(rows.first().data_type)}")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE `{filled}`")
+        return
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE IF EXISTS `{table}__before`")
+        spark.sql(f"ALTER TABLE `{table}` RENAME TO `{table}__before`")
+    spark.sql(f"ALTER TABLE `{filled}` RENAME TO `{table}`")
