@@ -8,6 +8,8 @@ import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
@@ -31,8 +33,13 @@ def as_pattern(location: str) -> str:
 
 def plain_location(location: str) -> str:
     """A location in one form: an absolute path on a local disk, else the location as it is."""
-    filesystem, path = file_system(location) if location.startswith("file:") or "://" not in location else (None, location)
-    return path
+    return location if "://" in location and not location.startswith("file:") else file_system(location)[1]
+
+
+def scanned_location(column: str) -> Column:
+    """The plain location of a file that a scan names in its metadata, where names are encoded as in a URL."""
+    # A plus stands for itself there.
+    return F.regexp_replace(F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B"))), "^file:/+", "/")
 
 
 class AtomicWriter:

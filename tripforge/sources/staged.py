@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tripforge.schema import TRIP_SCHEMA, named_type_difference
 from tripforge.session import cut_lineage, ship_package
-from tripforge.sources.locations import as_pattern, file_system, plain_location
+from tripforge.sources.locations import as_pattern, file_system, plain_location, scanned_location
 
 #: `columns` holds [name, Spark type, nullable, type it is read as] of each column as JSON.
 FOOTER_DDL = "key string, path string, rows bigint, error string, columns string, schema_matches boolean, schema_difference string"
@@ -163,8 +163,7 @@ def _checked(spark: SparkSession, files: list[tuple[str, str]], target: StructTy
             failures.append(F.when(F.count_if(value.isNotNull() & cast.isNull()) > 0, f"{name} ({kind} to {target_kind})"))
         # Maps have no hash of their own.
         hashed = [F.to_json(F.struct(_name(name))) if "map<" in kind else F.col(_name(name)) for name, kind, _, read_as in columns if read_as and whole]
-        path = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "^file:/+", "/")
-        rows = _scan(spark, columns if whole else casts, paths, skip_damage=True).withColumn("scanned", path)
+        rows = _scan(spark, columns if whole else casts, paths, skip_damage=True).withColumn("scanned", scanned_location("_metadata.file_path"))
         checks.append(rows.groupBy("scanned").agg(
             F.count("*").alias("decoded"), F.bit_xor(F.xxhash64(*hashed) if hashed else F.lit(0).cast("long")).alias("checksum"), F.concat_ws(", ", *failures).alias("uncast")))
     if not checks:
