@@ -13,11 +13,12 @@ statistics tell which windows an earlier document holds.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
@@ -150,12 +151,75 @@ _PIECE_NAMES = ["piece", "doc_id", "row_key", "start", "words", "windows"]
 _PIECE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
 
 
-def _stream(reference: pa.Table, pieces: pa.Table) -> pa.Table:
+def _first_holders(key: str, items: list[str]) -> Callable:
+    """Of rows sorted by key and document: each row of a later document with the items of the key's first row.
+
+    The first and the last key of a range may go on in others. For them, rows that may
+    depend on another range come with their key, and nothing else is left open.
+    """
+    names = [key, "doc_id", *items, *[f"first_{item}" for item in items]]
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_start = holder = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = [batch.column(name).to_numpy() for name in [key, "doc_id", *items]]
+            if holder is None:
+                at_start = rows[0][0]
+            else:
+                # The holder of the key that the last batch ended with stands before the rows.
+                rows = [np.concatenate([[first], column]) for first, column in zip(holder, rows)]
+            new = np.r_[True, rows[0][1:] != rows[0][:-1]]
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            holder = [column[first[-1]] for column in rows]
+            later = rows[1] > rows[1][first]
+            open_rows = rows[0] == at_start
+            if open_rows.any():
+                yield _link_batch(names, [column[open_rows] for column in rows], None)
+            settled = np.flatnonzero(later & ~open_rows)
+            if len(settled):
+                links = np.unique(np.stack([*[column[settled] for column in rows[2:]], *[column[first[settled]] for column in rows[2:]]], 1), axis=0)
+                yield _link_batch(names, None, list(links.T))
+        if holder is not None:
+            yield _link_batch(names, [np.array([value]) for value in holder], None)
+
+    return stream
+
+
+def _link_batch(names: list[str], open_rows: list[np.ndarray] | None, links: list[np.ndarray] | None) -> pa.RecordBatch:
+    n = len((open_rows or links)[0])
+    absent = pa.nulls(n, pa.int64())
+    if links is None:
+        columns = [*map(pa.array, open_rows), *[absent] * (len(names) - len(open_rows))]
+    else:
+        columns = [absent, absent, *map(pa.array, links)]
+    return pa.RecordBatch.from_arrays(columns, names=names)
+
+
+def links_to_first(rows: DataFrame, key: str, items: list[str]) -> DataFrame:
+    """(items, first_items): each row whose key also stands in an earlier document, with the key's first row.
+
+    `rows` has the key, doc_id and the items, all long. One sorted shuffle finds the links; as
+    the document is part of the ranges, a key that very many documents hold fills several tasks.
+    """
+    order = [key, "doc_id", *items]
+    schema = ", ".join(f"{name} long" for name in [*order, *[f"first_{item}" for item in items]])
+    found = written(rows.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_first_holders(key, items), schema))
+    undecided = found.where(F.col(key).isNotNull()).select(*order)
+    # Two keys for each range at most.
+    holders = undecided.groupBy(key).agg(F.min(F.struct("doc_id", *items)).alias("first"))
+    decided = undecided.join(holders, key).where("doc_id > first.doc_id").select(*items, *[F.col(f"first.{item}").alias(f"first_{item}") for item in items])
+    return found.where(F.col(key).isNull()).select(*decided.columns).unionByName(decided)
+
+
+def _stream(group: pa.Table) -> pa.Table:
     """Build the automaton of a shard and stream the pieces dealt to it."""
     automaton, rows = SuffixAutomaton(), []
-    reference = reference.sort_by("doc_id")
+    reference = group.filter(group["reference"]).sort_by("doc_id")
     for doc_id, words in zip(reference["doc_id"].to_pylist(), reference["words"].to_pylist()):
         automaton.add(doc_id, np.frombuffer(words, np.uint64).tolist())
+    pieces = group.filter(pc.invert(group["reference"]))
     for doc_id, key, start, words in zip(*(pieces[c].to_pylist() for c in ("doc_id", "row_key", "start", "words"))):
         rows += [(key, start + low, start + high) for low, high in automaton.repeated(doc_id, np.frombuffer(words, np.uint64).tolist())]
     return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate((("row_key", pa.int64()), ("low", pa.int32()), ("high", pa.int32())))})
@@ -175,28 +239,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     first = rows.groupBy("class").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
     sided = rows.select("doc_id", "row_key", "class", "n_words").join(first, "class")
     copies = sided.where(F.col("doc_id") > F.col("first.doc_id")).select("row_key", F.lit(0).alias("low"), F.col("n_words").alias("high"))
-    kept = rows.join(first.select("first.*"), ["doc_id", "row_key"], "left_semi").dropDuplicates(["row_key"])
+    kept = written(rows.select("doc_id", "row_key", "anchors", "places").join(first.select("first.*"), ["doc_id", "row_key"], "left_semi").dropDuplicates(["row_key"]))
 
-    placed = written(kept.select("doc_id", "row_key", F.explode(F.arrays_zip("anchors", "places")).alias("a")).select("doc_id", "row_key", "a.*"))
-    shared = placed.groupBy("anchors").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchors")
-    places = placed.join(shared, "anchors").groupBy("row_key").agg(F.collect_list("places").alias("places"))
-    cut = keyed.join(places, "row_key").mapInArrow(_cut, "piece long, doc_id long, row_key long, start int, words binary, windows array<long>")
-    pieces = written(cut).dropDuplicates(["piece"])
+    anchored = kept.select("doc_id", "row_key", F.explode(F.arrays_zip("anchors", "places")).alias("a")).select("doc_id", "row_key", F.col("a.anchors").alias("anchor"), F.col("a.places").cast("long").alias("place"))
+    shared = links_to_first(anchored, "anchor", ["row_key", "place"])
+    both = shared.select("row_key", "place").unionByName(shared.select(F.col("first_row_key").alias("row_key"), F.col("first_place").alias("place")))
+    places = both.groupBy("row_key").agg(F.collect_set("place").alias("places"))
+    cut = keyed.join(places, "row_key").dropDuplicates(["row_key"])
+    pieces = written(cut.mapInArrow(_cut, "piece long, doc_id long, row_key long, start int, words binary, windows array<long>"))
 
     windows = pieces.select("piece", "doc_id", F.explode("windows").alias("window"))
-    owners = windows.groupBy("window").agg(F.min(F.struct("doc_id", "piece")).alias("owner"), F.max("doc_id").alias("last")).where("last > owner.doc_id")
-    routes = written(windows.join(owners, "window").where("doc_id > owner.doc_id").select("piece", F.col("owner.piece").alias("source")).distinct())
-
-    texts = pieces.select("piece", "doc_id", "row_key", "start", "words")
-    reference = texts.join(routes.select(F.col("source").alias("piece")).distinct(), "piece", "left_semi")
-    words = reference.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
-    shard = lambda name: F.pmod(F.xxhash64(name), F.lit(int(words // SHARD) + 1)).alias("shard")
-    streamed = texts.join(routes.select("piece", shard("source")).distinct(), "piece")
-    loads = streamed.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("words") / 8) / STREAM).cast("int").alias("parts"))
-    dealt = streamed.join(loads, "shard").withColumn("part", F.pmod(F.xxhash64("piece"), "parts").cast("int")).drop("parts")
-    copied = reference.withColumn("shard", shard("piece")).join(loads, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    dealt = dealt.select(*[F.col(name).alias(name) for name in dealt.columns])
-    spans = copied.groupBy("shard", "part").cogroup(dealt.groupBy("shard", "part")).applyInArrow(_stream, "row_key long, low int, high int")
+    routes = written(links_to_first(windows, "window", ["piece"]).distinct())
+
+    sizes = pieces.select("piece", (F.octet_length("words") / 8).alias("size"))
+    sources = routes.select(F.col("first_piece").alias("piece")).distinct()
+    words = sizes.join(sources, "piece", "left_semi").agg(F.sum("size")).first()[0] or 0
+    shard = F.pmod(F.xxhash64("first_piece"), F.lit(int(words // SHARD) + 1)).alias("shard")
+    streamed = written(routes.select("piece", shard).distinct())
+    loads = streamed.join(sizes, "piece").groupBy("shard").agg(F.ceil(F.sum("size") / STREAM).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("piece"), "parts").cast("int")
+    dealt = streamed.join(loads, "shard").select("piece", "shard", part.alias("part"), F.lit(False).alias("reference"))
+    copied = routes.select(F.col("first_piece").alias("piece"), shard).distinct().join(loads, "shard").select(
+        "piece", "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("reference"))
+    texts = pieces.select("piece", "doc_id", "row_key", "start", "words").join(dealt.unionByName(copied), "piece")
+    spans = texts.groupBy("shard", "part").applyInArrow(_stream, "row_key long, low int, high int")
 
     # Rows that repeat the first document of a class have its row_key, so its spans hold for them too.
     return written(spans.unionByName(copies).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans")))
@@ -223,18 +289,28 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with repeated passages cut out of `text`, and `n_removed`, the words that went.
+def _cut_rows(docs: DataFrame) -> DataFrame:
+    """(row, text, n_removed): each row as it was, its text without repeated passages, and the words that went."""
+    spans = repeated_spans(docs).select(F.col("row_key").alias("of_key"), "spans")
+    joined = docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(spans, F.col("key") == F.col("of_key"), "left")
+    cut = F.pandas_udf(_without, "text string, n_removed long")
+    cleaned = joined.withColumn("cut", cut(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
+    return cleaned.select("row", text.alias("text"), F.coalesce("cut.n_removed", F.lit(0)).cast("long").alias("n_removed"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with repeated passages cut out of `text` and all other columns as they were.
 
     The words that stay are unchanged, with the blanks around them. A null text stays null.
     """
-    spans = repeated_spans(docs).withColumnRenamed("row_key", "_row_key").withColumnRenamed("spans", "_spans")
-    joined = docs.withColumn("_key", row_key()).join(spans, F.col("_key") == F.col("_row_key"), "left")
-    cut = F.pandas_udf(_without, "text string, n_removed long")
-    cleaned = joined.withColumn("_cut", cut(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
-    removed = F.coalesce("_cut.n_removed", F.lit(0)).cast("long")
-    return cleaned.withColumns({"text": text, "n_removed": removed}).drop("_key", "_row_key", "_spans", "_cut")
+    return _cut_rows(docs).select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """As `without_repeats`, with the number of words that went as `n_removed`, which replaces a column of that name."""
+    kept = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name != "n_removed"]
+    return _cut_rows(docs).select(*kept, "n_removed")
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
