@@ -14,7 +14,7 @@ from tripforge.llm.packing import pack_documents
 from tripforge.llm.personal_data import redact_documents, train_detector
 from tripforge.llm.quality import judge_quality
 from tripforge.llm.storage import written
-from tripforge.llm.substrings import remove_repeats
+from tripforge.llm.substrings import without_repeats
 from tripforge.llm.text import documents, row_key, tokenizer_file
 
 #: Similarity in percent from which the later of two documents counts as a copy.
@@ -23,8 +23,8 @@ NEAR_COPY = 80
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of `docs` whose verdict is not a rejection; verdicts belong to rows by their key."""
-    rejected = verdicts.where("not kept").select(F.col("row_key").alias("_rejected")).distinct()
-    return docs.join(rejected, row_key() == F.col("_rejected"), "left_anti")
+    rejected = verdicts.where("not kept").select("row_key").distinct().alias("rejected")
+    return docs.join(rejected, row_key() == F.col("rejected.row_key"), "left_anti")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -40,12 +40,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, once."""
     kept = _without_rejected(docs, near_duplicates(docs, NEAR_COPY))
-    return kept.withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key")
+    return kept.select(F.struct("*").alias("row"), row_key().alias("key")).dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document left without words goes."""
-    return _measured(remove_repeats(docs).select(*docs.columns)).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return _measured(without_repeats(docs)).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
