@@ -24,6 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripforge.llm.key_filter import may_hold
 from tripforge.llm.shingles import run_hashes, word_hashes
 from tripforge.llm.storage import written
 from tripforge.llm.text import BLANKS, as_bytes, documents, row_key
@@ -244,8 +245,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchored = kept.select("doc_id", "row_key", F.explode(F.arrays_zip("anchors", "places")).alias("a")).select("doc_id", "row_key", F.col("a.anchors").alias("anchor"), F.col("a.places").cast("long").alias("place"))
     shared = links_to_first(anchored, "anchor", ["row_key", "place"])
     both = shared.select("row_key", "place").unionByName(shared.select(F.col("first_row_key").alias("row_key"), F.col("first_place").alias("place")))
-    places = both.groupBy("row_key").agg(F.collect_set("place").alias("places"))
-    cut = keyed.join(places, "row_key").dropDuplicates(["row_key"])
+    places = written(both.groupBy("row_key").agg(F.collect_set("place").alias("places")))
+    # Texts are moved only where they are cut.
+    cut = keyed.where(may_hold(places, "row_key")("row_key")).join(places, "row_key").dropDuplicates(["row_key"])
     pieces = written(cut.mapInArrow(_cut, "piece long, doc_id long, row_key long, start int, words binary, windows array<long>"))
 
     windows = pieces.select("piece", "doc_id", F.explode("windows").alias("window"))
@@ -292,11 +294,14 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def _cut_rows(docs: DataFrame) -> DataFrame:
     """(row, text, n_removed): each row as it was, its text without repeated passages, and the words that went."""
     spans = repeated_spans(docs).select(F.col("row_key").alias("of_key"), "spans")
-    joined = docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(spans, F.col("key") == F.col("of_key"), "left")
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    cut_here = may_hold(spans, "of_key")("key")
+    joined = rows.where(cut_here).join(spans, F.col("key") == F.col("of_key"), "left")
     cut = F.pandas_udf(_without, "text string, n_removed long")
     cleaned = joined.withColumn("cut", cut(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans"))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
-    return cleaned.select("row", text.alias("text"), F.coalesce("cut.n_removed", F.lit(0)).cast("long").alias("n_removed"))
+    cut_rows = cleaned.select("row", text.alias("text"), F.coalesce("cut.n_removed", F.lit(0)).cast("long").alias("n_removed"))
+    return cut_rows.unionByName(rows.where(~cut_here).select("row", F.col("row.text").alias("text"), F.lit(0).cast("long").alias("n_removed")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
