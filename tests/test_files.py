@@ -305,6 +305,17 @@ def test_listing_keeps_hidden_names(spark, scratch):
     assert {r["key"] for r in list_files(spark, root, "u/").collect()} == {"u/_x.csv", "u/.y.csv", "u/sub/z.csv"}
 
 
+def test_listing_goes_down_every_level(spark, scratch):
+    root = _run(scratch, "levels")
+    deep = "u/" + "/".join("abcdef") + "/deep.csv"
+    for key in (deep, "u/a/2.csv", "u/x.csv", "ux/other.csv", "v/x.csv"):
+        _file(os.path.join(root, key), b"1")
+    assert {r["key"] for r in list_files(spark, root, "u/").collect()} == {deep, "u/a/2.csv", "u/x.csv"}
+    assert {r["key"] for r in list_files(spark, root, "u").collect()} == {deep, "u/a/2.csv", "u/x.csv", "ux/other.csv"}
+    assert {r["key"] for r in list_files(spark, root, "u/a/b").collect()} == {deep}
+    assert list_files(spark, root).count() == 5
+
+
 def test_a_failed_copy_fails_the_job(spark, scratch):
     run = _run(scratch, "failed")
     objects = spark.createDataFrame([("absent.csv",)], "key string")
