@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripforge.operators import manifest
-from tripforge.operators.transfer import copy_files, sync_files
+from tripforge.operators.transfer import copy_files, dealt_by_size, sync_files
 from tripforge.plans import landing, tables
 from tripforge.plans.conversion import csv_to_parquet
 from tripforge.schema import HEADER, TRIP_SCHEMA
@@ -305,6 +305,14 @@ def test_listing_keeps_hidden_names(spark, scratch):
     assert {r["key"] for r in list_files(spark, root, "u/").collect()} == {"u/_x.csv", "u/.y.csv", "u/sub/z.csv"}
 
 
+def test_tasks_copy_about_the_same_bytes(spark):
+    sizes = [1000 - 7 * n for n in range(60)] + [None, 0]
+    files = spark.createDataFrame([(f"{n}.csv", size) for n, size in enumerate(sizes)], "key string, size long")
+    dealt = dealt_by_size(files, 5).groupBy(F.spark_partition_id()).agg(F.sum("size").alias("bytes"), F.count("*").alias("files")).collect()
+    assert len(dealt) == 5 and sum(row.files for row in dealt) == len(sizes)
+    assert max(row.bytes for row in dealt) - min(row.bytes for row in dealt) < 100
+
+
 def test_listing_goes_down_every_level(spark, scratch):
     root = _run(scratch, "levels")
     deep = "u/" + "/".join("abcdef") + "/deep.csv"
