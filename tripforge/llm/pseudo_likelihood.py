@@ -38,6 +38,10 @@ ROUNDS, STEP, RATE, EMBEDDING_RATE, WORD_RATE = 2, 4096, 1.0, 64, 128
 SHRINK = 0.25
 #: Words that are handled together, at least.
 GROUP = 1 << 16
+#: Words that are scored together, at most; their hidden layer fits a core's cache.
+SCORED = 1 << 14
+#: Up to this size, exponentials and sums of them are safe as 32-bit floats.
+LARGEST_EXPONENT = 60
 #: Occurrences assumed of a word that the corpus does not have.
 UNSEEN = 0.5
 #: Models that one task adds up.
@@ -108,6 +112,8 @@ class WindowNetwork:
         random = np.random.default_rng(11)
         draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
         self._classes, self._starts = words.classes, words.starts
+        # Short integers are sorted by their digits, which is several times faster.
+        self._sortable = np.min_scalar_type(words.size)
         self.parts = [
             draw(words.size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32),
             np.zeros((words.size, HIDDEN), np.float32), words.log_shares.astype(np.float32)]
@@ -127,10 +133,10 @@ class WindowNetwork:
 
     def step(self, contexts: np.ndarray, targets: np.ndarray, rate: float = RATE) -> None:
         """One gradient step on the words `targets` in their `contexts`."""
-        order = np.argsort(targets)
+        order = np.argsort(targets.astype(self._sortable), kind="stable")
         contexts, targets = contexts[order], targets[order]
         embeddings, first, first_bias, second, second_bias, words, word_bias = self.parts
-        inputs = embeddings[contexts].reshape(len(contexts), -1)
+        inputs = embeddings.take(contexts, 0).reshape(len(contexts), -1)
         hidden = np.tanh(inputs @ first + first_bias)
         error = _softmax(hidden @ second + second_bias)
         error[np.arange(len(targets)), self._classes[targets]] -= 1
@@ -146,22 +152,27 @@ class WindowNetwork:
             words[ids] -= WORD_RATE * (error.T @ hidden[run])
             word_bias[ids] -= WORD_RATE * error.sum(0)
         back *= 1 - hidden**2
-        to_inputs = (back @ first.T).reshape(-1, EMBEDDING) * EMBEDDING_RATE
+        to_inputs = (first @ back.T).reshape(len(WINDOW), EMBEDDING, -1) * EMBEDDING_RATE
         first -= inputs.T @ back
         first_bias -= back.sum(0)
-        cells = contexts.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
-        embeddings -= np.bincount(cells.ravel(), to_inputs.ravel(), embeddings.size).reshape(embeddings.shape).astype(np.float32)
+        used = contexts.T.ravel()
+        for i in range(EMBEDDING):
+            embeddings[:, i] -= np.bincount(used, to_inputs[:, i].ravel(), len(embeddings))
 
     def scorer(self):
         """A function from contexts and the ids in them to the log probability of each id."""
         embeddings, first, first_bias, second, second_bias, words, word_bias = self.parts
         # What each word adds to the hidden layer at each place, so that scoring only sums rows.
         added = [embeddings @ first[i * EMBEDDING:(i + 1) * EMBEDDING] for i in range(len(WINDOW))]
+        added[0] += first_bias
 
         def score(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-            order = np.argsort(targets)
+            order = np.argsort(targets.astype(self._sortable), kind="stable")
             contexts, targets = contexts[order], targets[order]
-            hidden = np.tanh(sum((rows[contexts[:, i]] for i, rows in enumerate(added)), first_bias))
+            hidden = added[0].take(contexts[:, 0], 0)
+            for i, rows in enumerate(added[1:], 1):
+                hidden += rows.take(contexts[:, i], 0)
+            np.tanh(hidden, out=hidden)
             found = _log_probability(hidden @ second + second_bias, self._classes[targets]).astype(float)
             for run, ids in self._runs(targets):
                 found[run] += _log_probability(hidden[run] @ words[ids].T + word_bias[ids], targets[run] - ids.start)
@@ -172,19 +183,28 @@ class WindowNetwork:
         return score
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
+def _bounded(values: np.ndarray) -> np.ndarray:
+    """`values`, lowered in place by the largest of each row where their exponentials could leave the range of floats."""
+    if max(values.max(), -values.min()) > LARGEST_EXPONENT:
+        values -= values.max(1, keepdims=True)
+    return values
+
+
 def _softmax(values: np.ndarray) -> np.ndarray:
     """Probabilities from each row of `values`, in its place."""
-    values -= values.max(1, keepdims=True)
-    np.exp(values, out=values)
-    values /= values.sum(1, keepdims=True)
+    np.exp(_bounded(values), out=values)
+    values /= _row_sums(values)[:, None]
     return values
 
 
 def _log_probability(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log of the softmax of each row at its `chosen` column; `values` are overwritten."""
-    values -= values.max(1, keepdims=True)
-    found = values[np.arange(len(chosen)), chosen]
-    return found - np.log(np.exp(values, out=values).sum(1))
+    found = _bounded(values)[np.arange(len(chosen)), chosen]
+    return found - np.log(_row_sums(np.exp(values, out=values)))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -284,8 +304,8 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
 
             sums = np.zeros(batch.num_rows)
             for numbers, _, ids, contexts in _groups(split(), words):
-                for at in range(0, len(ids), GROUP):
-                    part = slice(at, at + GROUP)
+                for at in range(0, len(ids), SCORED):
+                    part = slice(at, at + SCORED)
                     found = log_probabilities(contexts[part], ids[part]) - words.log_shared[ids[part]]
                     sums += np.bincount(numbers[part], found, batch.num_rows)
             ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
