@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import connected_components
+from tripforge.llm.memory import forgetful
 from tripforge.llm.shingles import mixed, run_hashes, word_hashes
 from tripforge.llm.storage import written
 from tripforge.llm.text import as_bytes, documents, row_key
@@ -102,6 +103,7 @@ def signature(shingles: np.ndarray, hashes: int) -> np.ndarray:
 def profiles(docs: DataFrame, hashes: int) -> DataFrame:
     """Class, shingle count and signature of every row; a text without words has a null class."""
 
+    @forgetful
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, counts, signatures = [], [], []
@@ -128,6 +130,7 @@ def _band_keys(classes: DataFrame, bands: int) -> DataFrame:
 def _shingle_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """(class, signature, shingles) of the wanted classes, read from one text of each."""
 
+    @forgetful
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text).view(np.int64) for text in as_bytes(batch, "text")]

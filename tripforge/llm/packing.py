@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripforge.llm.memory import forgetful
 from tripforge.llm.storage import written
 from tripforge.llm.text import as_bytes, documents, read_text, row_key, tokenizer_file, word_tokenizer
 from tripforge.session import ship_package
@@ -40,6 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
     definition = read_text(tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
+    @forgetful
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         for batch in batches:

@@ -7,10 +7,12 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-#: Words whose hashes a Python worker remembers, about 40 MB also while it is idle; beyond it the memory starts anew.
+from tripforge.llm.memory import memory
+
+#: Words whose hashes are remembered during a task, about 40 MB; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
-_known: dict[bytes, int] = {}
+_known: dict[bytes, int] = memory()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:

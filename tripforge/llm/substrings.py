@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.llm.key_filter import may_hold
+from tripforge.llm.memory import forgetful
 from tripforge.llm.shingles import run_hashes, word_hashes
 from tripforge.llm.storage import written
 from tripforge.llm.text import BLANKS, as_bytes, documents, row_key
@@ -116,6 +117,7 @@ class SuffixAutomaton:
         return spans
 
 
+@forgetful
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -129,6 +131,7 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["doc_id", "row_key", "class", "n_words", "anchors", "places"])
 
 
+@forgetful
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces around the shared anchors of each text, with the hashes of their windows."""
     reach = PASSAGE - ANCHOR

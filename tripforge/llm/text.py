@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripforge.llm.memory import memory
+
 #: Words are runs of anything but these six ASCII blanks, as `bytes.split()` splits them.
 BLANKS = r"\x20\x09-\x0D"
 #: Words longer than this are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 100
-#: Distinct words a Python worker remembers, about 60 MB also while it is idle; beyond it the memory starts anew.
+#: Distinct words remembered during a task, about 60 MB; beyond it the memory starts anew.
 REMEMBERED_WORDS = 250_000
 
 _ASCII_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -64,7 +66,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = memory()
         self._merge = self._tokenizer.model.tokenize
         self._byte_names = _byte_names()
 
@@ -72,7 +74,7 @@ class WordTokenizer:
         """Ids of `text` as little-endian unsigned 32-bit integers."""
         words = text.split()
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {}
+            self._known.clear()
         known = self._known
         long_words = {}
         for word in set(words).difference(known):
@@ -105,7 +107,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for each Python worker, which keeps its known words between tasks."""
+    """One tokenizer for each Python worker."""
     return WordTokenizer(definition)
 
 

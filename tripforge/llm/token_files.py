@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripforge.llm.memory import forgetful
 from tripforge.llm.storage import shared_folder, written
 from tripforge.llm.text import as_bytes, documents, read_text, tokenizer_file, word_tokenizer
 from tripforge.session import ship_package
@@ -114,6 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     definition = read_text(tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
+    @forgetful
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         first = next((batch for batch in batches if batch.num_rows), None)
