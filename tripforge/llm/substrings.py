@@ -210,11 +210,29 @@ def links_to_first(rows: DataFrame, key: str, items: list[str]) -> DataFrame:
     order = [key, "doc_id", *items]
     schema = ", ".join(f"{name} long" for name in [*order, *[f"first_{item}" for item in items]])
     found = written(rows.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_first_holders(key, items), schema))
-    undecided = found.where(F.col(key).isNotNull()).select(*order)
     # Two keys for each range at most.
-    holders = undecided.groupBy(key).agg(F.min(F.struct("doc_id", *items)).alias("first"))
-    decided = undecided.join(holders, key).where("doc_id > first.doc_id").select(*items, *[F.col(f"first.{item}").alias(f"first_{item}") for item in items])
-    return found.where(F.col(key).isNull()).select(*decided.columns).unionByName(decided)
+    holders = found.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct("doc_id", *items)).alias("first")).select(key, "first.*").orderBy(key)
+    firsts = np.array([tuple(row) for row in holders.collect()], np.int64).reshape(-1, len(order))
+    return found.mapInArrow(_decided(order, firsts), ", ".join(f"{name} long" for name in [*items, *[f"first_{item}" for item in items]]))
+
+
+def _decided(order: list[str], firsts: np.ndarray) -> Callable:
+    """Links as `_first_holders` gives them, those left open decided by `firsts`, the first row of each open key, sorted by key."""
+    items = order[2:]
+    first_items = [f"first_{item}" for item in items]
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_open = batch.column(order[0]).is_valid()
+            yield batch.filter(pc.invert(is_open)).select([*items, *first_items])
+            rows = np.stack([column.to_numpy() for column in batch.filter(is_open).select(order).columns], 1)
+            if len(rows):
+                first = firsts[np.searchsorted(firsts[:, 0], rows[:, 0])]
+                later = rows[:, 1] > first[:, 1]
+                links = np.concatenate([rows[later, 2:], first[later, 2:]], 1)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in links.T], names=[*items, *first_items])
+
+    return decide
 
 
 def _stream(group: pa.Table) -> pa.Table:
