@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.llm.boosting import BoostedTrees
+from tripforge.llm.boosting import BoostedTrees, feature_matrix
+from tripforge.llm.storage import written
 from tripforge.llm.text import documents, row_key
 from tripforge.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose candidates train the trees, about; a smaller corpus gives all.
-TRAINING_DOCUMENTS = 20_000
 #: Share of accepted candidates that must be right on the held-out quarter.
 PRECISION = 0.98
+#: Steps of the scores at which a threshold can lie.
+LEVELS = 10_000
 CONTEXT = 24
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -169,44 +171,62 @@ class Detector(NamedTuple):
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of all examples in the documents, counted by value and by whether they are held out."""
     for batch in batches:
-        rows = []
+        counts, positive = Counter(), Counter()
         for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist()):
             fixed = fixed_formats(text)
             for span in fixed:
                 for value in [text[span.start:span.end], *_rewritten(span.kind, text[span.start:span.end])]:
                     changed = text[max(0, span.start - CONTEXT):span.start] + value + text[span.end:span.end + CONTEXT]
                     start = min(span.start, CONTEXT)
-                    rows.append((key, span.kind, 1.0, features(changed, Span(span.kind, start, start + len(value)))))
+                    example = (key % 4 == 0, np.array(features(changed, Span(span.kind, start, start + len(value))), np.int32).tobytes())
+                    counts[example] += 1
+                    positive[example] += 1
             # After a word such as "phone", a number without a country code may well be one: it teaches neither answer.
-            rows += [(key, span.kind, 0.0, features(text, span)) for span in beside(candidates(text), fixed) if not _CLUES.search(text[max(0, span.start - CONTEXT):span.start])]
+            for span in beside(candidates(text), fixed):
+                if not _CLUES.search(text[max(0, span.start - CONTEXT):span.start]):
+                    counts[key % 4 == 0, np.array(features(text, span), np.int32).tobytes()] += 1
         yield pa.RecordBatch.from_arrays([
-            pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.float64()),
-            pa.array([[float(x) for x in r[3]] for r in rows], pa.list_(pa.float64())),
-        ], names=["row_key", "kind", "label", "features"])
+            pa.array([held_out for held_out, _ in counts], pa.bool_()), pa.array([values for _, values in counts], pa.binary()),
+            pa.array([positive[example] for example in counts], pa.int64()), pa.array(counts.values(), pa.int64()),
+        ], names=["held_out", "features", "positive", "n"])
 
 
-def train_detector(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Detector:
-    """Fit trees to values in fixed formats, also rewritten, against the other candidates of a bounded sample."""
+def _thresholds(held_out: DataFrame, trees: BoostedTrees) -> dict[str, float]:
+    """For each kind the least score from which on enough of the held-out examples are right."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                matrix = feature_matrix(batch)
+                levels = np.floor(trees.scores(matrix) * LEVELS).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(matrix[:, 0]), pa.array(levels), batch.column("positive"), batch.column("n")], names=["kind", "level", "positive", "n"])
+
+    scored = held_out.mapInArrow(score, "kind int, level int, positive long, n long")
+    levels = scored.groupBy("kind", "level").agg(F.sum("positive").alias("positive"), F.sum("n").alias("n")).toPandas().sort_values("level", ascending=False)
+    thresholds = {}
+    for i, kind in enumerate(KINDS):
+        own = levels[levels["kind"] == i]
+        good = np.flatnonzero(own["positive"].cumsum() >= PRECISION * own["n"].cumsum())
+        thresholds[kind] = max(0.5, float(own["level"].iloc[good[-1]]) / LEVELS) if len(good) else 2.0
+    return thresholds
+
+
+def train_detector(docs: DataFrame) -> Detector:
+    """Fit trees to values in fixed formats, also rewritten, against the other candidates of all documents.
+
+    A quarter of the documents is held out, and sets the thresholds.
+    """
     ship_package(docs.sparkSession)
     keyed = docs.where(F.col("text").rlike("[0-9@]")).select(row_key().alias("row_key"), "text")
-    share = training_documents / max(1, docs.count())
-    sample = keyed.where(F.pmod("row_key", F.lit(1 << 20)) < share * (1 << 20)).mapInArrow(_examples, "row_key long, kind string, label double, features array<double>")
-    rows = sample.orderBy("row_key", "kind", "label", "features").limit(5 * training_documents).toPandas()
-    held_out = rows["row_key"].to_numpy() % 4 == 0
-    labels = rows["label"].to_numpy(float)
-    if not 0 < labels[~held_out].sum() < (~held_out).sum():
+    counted = keyed.mapInArrow(_examples, "held_out boolean, features binary, positive long, n long")
+    examples = written(counted.groupBy("held_out", "features").agg(F.sum("positive").alias("positive"), F.sum("n").alias("n")))
+    training = examples.where("not held_out")
+    if training.where("positive > 0").isEmpty() or training.where("positive < n").isEmpty():
         return Detector(None, {})
-    matrix = np.array(rows["features"].tolist(), float)
-    trees = BoostedTrees(matrix[~held_out], labels[~held_out])
-    scores, thresholds = trees.scores(matrix), {}
-    for kind in KINDS:
-        own = held_out & (rows["kind"] == kind).to_numpy()
-        order = np.argsort(-scores[own], kind="stable")
-        right = np.cumsum(labels[own][order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(right >= PRECISION)
-        thresholds[kind] = max(0.5, float(scores[own][order][good[-1]])) if len(good) else 2.0
-    return Detector(trees, thresholds)
+    trees = BoostedTrees(training)
+    return Detector(trees, _thresholds(examples.where("held_out"), trees))
 
 
 def _joined(spans: list[Span]) -> str:
