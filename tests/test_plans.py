@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from tripforge.operators.filters import filter_date_range, filter_year
+from tripforge import sinks
 from tripforge.plans import reports
 from tripforge.plans.conversion import partitioned_trip_export, typed_extracts
 from tripforge.schema import HEADER
@@ -73,3 +74,12 @@ def test_station_names_reach_the_scan(spark, sf0001):
 )
 def test_reports_read_their_input_once(spark, sf0001, report):
     assert _plan(report(spark, sf0001)).count("FileScan parquet") == 1
+
+
+def test_few_partitions_gather_files_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "GATHERED_ROWS", 50)
+    spread = sinks.repartition_n(spark.range(0, 5000, 1, 8), 2)
+    assert "Exchange" not in _plan(spread)
+    sizes = [len(part) for part in spread.rdd.glom().collect()]
+    assert len(sizes) == 2 and min(sizes) > 1000
+    assert sorted(row.id for row in spread.collect()) == list(range(5000))

@@ -2,27 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tripforge.session import checkpoint_folder
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run below the session's checkpoint folder.
-
-    On a cluster `spark.checkpoint.dir` must name a folder that all executors
-    reach. A local session without one gets a temporary folder.
-    """
-    root = checkpoint_folder(spark)
-    if not root and not spark.sparkContext.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    if not root:
-        root = tempfile.mkdtemp(prefix="tripforge-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from tripforge.session import shared_folder
 
 
 def written(df: DataFrame) -> DataFrame:

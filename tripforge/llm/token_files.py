@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.llm.memory import forgetful
-from tripforge.llm.storage import shared_folder, written
+from tripforge.llm.storage import written
 from tripforge.llm.text import as_bytes, documents, read_text, tokenizer_file, word_tokenizer
-from tripforge.session import ship_package
+from tripforge.session import shared_folder, ship_package
 from tripforge.sources.locations import AtomicWriter, file_system
 
 #: Magic numbers of the public seekable format: the skippable frame and the end of the seek table.
