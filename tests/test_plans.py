@@ -83,3 +83,12 @@ def test_few_partitions_gather_files_without_a_shuffle(spark, monkeypatch):
     sizes = [len(part) for part in spread.rdd.glom().collect()]
     assert len(sizes) == 2 and min(sizes) > 1000
     assert sorted(row.id for row in spread.collect()) == list(range(5000))
+
+
+def test_csv_files_end_after_some_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS", 10)
+    for num_files, expected in ((None, 3), (1, 1)):
+        path = os.path.join(scratch, f"csv-{uuid.uuid4().hex}")
+        sinks.write_csv(spark.range(0, 25, 1, 1), path, num_files)
+        assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == expected
+        assert spark.read.option("header", True).csv(path).count() == 25
