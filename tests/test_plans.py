@@ -76,6 +76,10 @@ def test_reports_read_their_input_once(spark, sf0001, report):
     assert _plan(report(spark, sf0001)).count("FileScan parquet") == 1
 
 
+def test_rows_are_not_multiplied_for_distinct_counts(spark, sf0001):
+    assert "Expand" not in _plan(reports.rental_id_duplicates(spark, sf0001))
+
+
 def test_few_partitions_gather_files_without_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr(sinks, "GATHERED_ROWS", 50)
     spread = sinks.repartition_n(spark.range(0, 5000, 1, 8), 2)
