@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import normalize
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +90,22 @@ class WordTokenizer:
             return b"".join([known.get(word) or long_words[word] for word in words])
         return b"".join([known[word] for word in words])
 
-    def _encode_word(self, word: str) -> bytes:
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """What `encode` gives for each text, with null read as the empty text.
+
+        Each distinct word of all texts together is encoded once, and words that differ only
+        in case or in the marks at their end are merged once.
+        """
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        merged: dict[str, bytes] = {}
+        ids = np.array([self._encode_word(word, merged) for word in words.dictionary.to_pylist()], object)
+        places = words.indices.to_numpy()
+        for start, end in pairwise(split.offsets.to_pylist()):
+            yield b"".join(ids[places[start:end]].tolist())
+
+    def _encode_word(self, word: str, merged: dict[str, bytes] | None = None) -> bytes:
+        """Ids of a word; `merged` holds those of lower-case words without marks and gets new ones."""
         core = word.rstrip(_ASCII_MARKS)
         lowered = core.lower() if core.isascii() else normalize("NFC", core).lower()
         # Some letters turn into a letter and a mark, which end a piece like any other mark.
@@ -94,8 +113,12 @@ class WordTokenizer:
         if not lowered.isalpha() or "Σ" in core:
             return _pack(self._tokenizer.encode(word, add_special_tokens=False).ids)
         # Letters end a piece wherever an ASCII mark follows, so both sides stand alone.
-        name = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(self._byte_names)
-        ids = _pack([token.id for token in self._merge(name)])
+        ids = None if merged is None else merged.get(lowered)
+        if ids is None:
+            name = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(self._byte_names)
+            ids = _pack([token.id for token in self._merge(name)])
+            if merged is not None:
+                merged[lowered] = ids
         return ids + self._marks(word[len(core):]) if len(core) < len(word) else ids
 
     def _marks(self, marks: str) -> bytes:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripforge.llm.memory import forgetful
 from tripforge.llm.storage import written
-from tripforge.llm.text import as_bytes, documents, read_text, tokenizer_file, word_tokenizer
+from tripforge.llm.text import documents, read_text, tokenizer_file, word_tokenizer
 from tripforge.session import shared_folder, ship_package
 from tripforge.sources.locations import AtomicWriter, file_system
 
@@ -127,8 +127,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with AtomicWriter(path) as stream:
             writer = TokenFileWriter(stream, wide=tokenizer.vocabulary_size > 1 << 16)
             while first is not None:
-                for doc_id, text in zip(first.column("doc_id").to_pylist(), as_bytes(first, "text")):
-                    ids = np.frombuffer(tokenizer.encode(text) + end, "<u4")
+                for doc_id, found in zip(first.column("doc_id").to_pylist(), tokenizer.encode_all(first.column("text"))):
+                    ids = np.frombuffer(found + end, "<u4")
                     writer.add(doc_id, ids)
                     rows, tokens = rows + 1, tokens + len(ids)
                 first = next(batches, None)
