@@ -58,8 +58,11 @@ class WordIds:
         ids = np.argsort(order, kind="stable").tolist()
         self._own, self._shared = dict(zip(words, ids)), ids[len(words):]
         self.size = len(ids)
-        below = np.cumsum(smoothed[order]) - smoothed[order]
-        self.classes = np.minimum(below / smoothed.sum() * CLASSES, CLASSES - 1).astype(np.int64)
+        # Classes with equal sums of the roots of counts: frequent words, which are met most often,
+        # stand in small classes, so that a softmax covers the fewest words on average.
+        roots = np.sqrt(smoothed[order])
+        below = np.cumsum(roots) - roots
+        self.classes = np.minimum(below / roots.sum() * CLASSES, CLASSES - 1).astype(np.int64)
         self.starts = np.searchsorted(self.classes, np.arange(CLASSES + 1))
         self.log_shares = np.log(smoothed[order] / np.bincount(self.classes, smoothed[order], CLASSES)[self.classes])
         #: Log of the occurrences that share an id; 0 where a word has its own.
@@ -115,8 +118,10 @@ class WindowNetwork:
         # Short integers are sorted by their digits, which is several times faster.
         self._sortable = np.min_scalar_type(words.size)
         self.parts = [
-            draw(words.size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32),
-            np.zeros((words.size, HIDDEN), np.float32), words.log_shares.astype(np.float32)]
+            draw(words.size + 1, EMBEDDING) * 8, draw(len(WINDOW) * EMBEDDING, HIDDEN), np.zeros(HIDDEN, np.float32),
+            # Weights of classes and of words; the last one of each is for a hidden value that is always 1.
+            np.vstack([draw(HIDDEN, CLASSES), np.zeros((1, CLASSES), np.float32)]),
+            np.column_stack([np.zeros((words.size, HIDDEN), np.float32), words.log_shares.astype(np.float32)])]
 
     def to_array(self) -> np.ndarray:
         return np.concatenate([part.ravel() for part in self.parts])
@@ -135,23 +140,21 @@ class WindowNetwork:
         """One gradient step on the words `targets` in their `contexts`."""
         order = np.argsort(targets.astype(self._sortable), kind="stable")
         contexts, targets = contexts[order], targets[order]
-        embeddings, first, first_bias, second, second_bias, words, word_bias = self.parts
+        embeddings, first, first_bias, second, words = self.parts
         inputs = embeddings.take(contexts, 0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ first + first_bias)
-        error = _softmax(hidden @ second + second_bias)
+        hidden = _with_one(inputs @ first + first_bias)
+        rate /= len(targets)
+        error = _softmax(hidden @ second, _small(second.T))
         error[np.arange(len(targets)), self._classes[targets]] -= 1
-        error *= rate / len(targets)
-        back = error @ second.T
-        second -= hidden.T @ error
-        second_bias -= error.sum(0)
+        back = error @ second[:-1].T
+        second -= rate * (hidden.T @ error)
+        small = _small(words)
         for run, ids in self._runs(targets):
-            error = _softmax(hidden[run] @ words[ids].T + word_bias[ids])
+            error = _softmax(hidden[run] @ words[ids].T, small)
             error[np.arange(len(error)), targets[run] - ids.start] -= 1
-            error *= rate / len(targets)
-            back[run] += error @ words[ids]
-            words[ids] -= WORD_RATE * (error.T @ hidden[run])
-            word_bias[ids] -= WORD_RATE * error.sum(0)
-        back *= 1 - hidden**2
+            back[run] += error @ words[ids, :-1]
+            words[ids] -= WORD_RATE * rate * (error.T @ hidden[run])
+        back *= rate * (1 - hidden[:, :-1]**2)
         to_inputs = (first @ back.T).reshape(len(WINDOW), EMBEDDING, -1) * EMBEDDING_RATE
         first -= inputs.T @ back
         first_bias -= back.sum(0)
@@ -161,7 +164,8 @@ class WindowNetwork:
 
     def scorer(self):
         """A function from contexts and the ids in them to the log probability of each id."""
-        embeddings, first, first_bias, second, second_bias, words, word_bias = self.parts
+        embeddings, first, first_bias, second, words = self.parts
+        small = _small(second.T), _small(words)
         # What each word adds to the hidden layer at each place, so that scoring only sums rows.
         added = [embeddings @ first[i * EMBEDDING:(i + 1) * EMBEDDING] for i in range(len(WINDOW))]
         added[0] += first_bias
@@ -172,10 +176,10 @@ class WindowNetwork:
             hidden = added[0].take(contexts[:, 0], 0)
             for i, rows in enumerate(added[1:], 1):
                 hidden += rows.take(contexts[:, i], 0)
-            np.tanh(hidden, out=hidden)
-            found = _log_probability(hidden @ second + second_bias, self._classes[targets]).astype(float)
+            hidden = _with_one(hidden)
+            found = _log_probability(hidden @ second, self._classes[targets], small[0]).astype(float)
             for run, ids in self._runs(targets):
-                found[run] += _log_probability(hidden[run] @ words[ids].T + word_bias[ids], targets[run] - ids.start)
+                found[run] += _log_probability(hidden[run] @ words[ids].T, targets[run] - ids.start, small[1])
             out = np.empty(len(found))
             out[order] = found
             return out
@@ -187,23 +191,35 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones(values.shape[1], values.dtype)
 
 
-def _bounded(values: np.ndarray) -> np.ndarray:
-    """`values`, lowered in place by the largest of each row where their exponentials could leave the range of floats."""
-    if max(values.max(), -values.min()) > LARGEST_EXPONENT:
+def _with_one(sums: np.ndarray) -> np.ndarray:
+    """The hidden layer from its weighted sums, and a last value that is always 1."""
+    hidden = np.ones((len(sums), sums.shape[1] + 1), np.float32)
+    np.tanh(sums, out=hidden[:, :-1])
+    return hidden
+
+
+def _small(weights: np.ndarray) -> bool:
+    """Whether exponentials stay in the range of floats, as no hidden value is beyond 1."""
+    return np.abs(weights).sum(1).max() <= LARGEST_EXPONENT
+
+
+def _bounded(values: np.ndarray, small: bool) -> np.ndarray:
+    """`values`, lowered in place by the largest of each row unless they are small."""
+    if not small:
         values -= values.max(1, keepdims=True)
     return values
 
 
-def _softmax(values: np.ndarray) -> np.ndarray:
+def _softmax(values: np.ndarray, small: bool) -> np.ndarray:
     """Probabilities from each row of `values`, in its place."""
-    np.exp(_bounded(values), out=values)
+    np.exp(_bounded(values, small), out=values)
     values /= _row_sums(values)[:, None]
     return values
 
 
-def _log_probability(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _log_probability(values: np.ndarray, chosen: np.ndarray, small: bool) -> np.ndarray:
     """Log of the softmax of each row at its `chosen` column; `values` are overwritten."""
-    found = _bounded(values)[np.arange(len(chosen)), chosen]
+    found = _bounded(values, small)[np.arange(len(chosen)), chosen]
     return found - np.log(_row_sums(np.exp(values, out=values)))
 
 
