@@ -331,6 +331,23 @@ def test_a_failed_copy_fails_the_job(spark, scratch):
         copy_files(spark, objects, run, os.path.join(run, "to"), os.path.join(run, "result"))
 
 
+def test_a_rerun_writes_only_files_that_differ(spark, scratch):
+    run = _run(scratch, "rerun")
+    for name in ("same", "changed"):
+        _file(os.path.join(run, "from", name), b"abc")
+    objects = spark.createDataFrame([("same", 3), ("changed", 3)], "key string, size long")
+    rows, places = [], []
+    for attempt in ("first", "second"):
+        result = copy_files(spark, objects, os.path.join(run, "from"), os.path.join(run, "to"), os.path.join(run, attempt))
+        rows.append(sorted(map(tuple, result.collect())))
+        places.append(os.stat(os.path.join(run, "to", "same")).st_mtime_ns)
+        _file(os.path.join(run, "from", "changed"), b"abd" if attempt == "first" else b"abe")
+    assert rows[0] == rows[1] == [("changed", 3, "copied", None), ("same", 3, "copied", None)]
+    assert places[0] == places[1]
+    with open(os.path.join(run, "to", "changed"), "rb") as copy:
+        assert copy.read() == b"abd"
+
+
 def test_compressed_files_are_copied_as_they_are(spark, scratch):
     run = _run(scratch, "packed")
     _file(os.path.join(run, "from", "a.csv.gz"), gzip.compress(b"a,b"))
